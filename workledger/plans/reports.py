@@ -366,3 +366,17 @@ def run_course_version_usage(spark, root: str) -> DataFrame:
 
 def run_resolve_layout_versions(spark, root: str) -> DataFrame:
     return resolve_layout_versions(Tables(spark, root))
+
+
+def period_move_limit_audit(t: Tables, year: int = 2024) -> DataFrame:
+    """Limit violations after one year's P2 instances move to P1.
+
+    Moving instances fires no rule, so the move can create violations that
+    the limit never rejected.
+    """
+    from workledger.plans.maintenance import move_instances_period
+    return limit_violations(t, move_instances_period(t, year=year))
+
+
+def run_period_move_limit_audit(spark, root: str) -> DataFrame:
+    return period_move_limit_audit(Tables(spark, root))

@@ -96,16 +96,20 @@ def activity_hours(t: Tables) -> DataFrame:
     return planned_hours(t).unionByName(derived_hours(t))
 
 
-def course_instance_total_hours(t: Tables) -> DataFrame:
+def course_instance_total_hours(t: Tables, header: DataFrame | None = None,
+                                hours: DataFrame | None = None) -> DataFrame:
     """Total effective hours per instance, labelled from the header.
 
     Hours are summed per instance first, then joined to the header, so an
     instance with k header rows counts its hours k times, as the join of
-    header and hours does.
+    header and hours does. ``header`` and ``hours`` default to the views of
+    those names.
     """
-    per_instance = activity_hours(t).groupBy("course_instance_id").agg(
+    hours = activity_hours(t) if hours is None else hours
+    header = course_instance_header(t) if header is None else header
+    per_instance = hours.groupBy("course_instance_id").agg(
         F.sum("effective_hours").alias("hours"))
-    header = course_instance_header(t).select(
+    header = header.select(
         "instance_id", "course_code", "course_name", "study_year", "study_period")
     joined = header.join(per_instance,
                          header.instance_id == per_instance.course_instance_id)
@@ -127,9 +131,10 @@ def allocation_cost(t: Tables) -> DataFrame:
         round2(F.col("allocated_hours") * F.col("salary_hour")).alias("cost"))
 
 
-def course_instance_cost(t: Tables) -> DataFrame:
+def course_instance_cost(t: Tables, cost: DataFrame | None = None) -> DataFrame:
     """Total staffing cost per instance; instances without cost are absent."""
-    per_instance = allocation_cost(t).groupBy("course_instance_id").agg(
+    cost = allocation_cost(t) if cost is None else cost
+    per_instance = cost.groupBy("course_instance_id").agg(
         F.sum("cost").alias("cost"))
     ids = t.course_instance.select("instance_id")
     joined = ids.join(per_instance, ids.instance_id == per_instance.course_instance_id)
