@@ -69,8 +69,12 @@ def course_versions_report(t: Tables, course_code: str = REPORTED_COURSE) -> Dat
 
 
 def instance_counts(t: Tables, course_instance: DataFrame | None = None) -> DataFrame:
-    """Distinct instances held per employee, study year and period."""
-    held = t.allocation.select("employee_id", "course_instance_id").distinct()
+    """Distinct instances held per employee, study year and period.
+
+    Only distinct (employee, instance) pairs matter, so the stored rows are
+    read without first removing repeated rows.
+    """
+    held = t.raw("allocation").select("employee_id", "course_instance_id").distinct()
     periods = instance_periods(t, course_instance)
     joined = held.join(periods, held.course_instance_id == periods.instance_id)
     return joined.groupBy("employee_id", "study_year", "study_period").agg(
@@ -260,7 +264,7 @@ def late_allocations(t: Tables) -> DataFrame:
 
 def instances_without_allocation(t: Tables) -> DataFrame:
     """Instance ids that no allocation refers to."""
-    used = t.allocation.select(F.col("course_instance_id").alias("instance_id"))
+    used = t.raw("allocation").select(F.col("course_instance_id").alias("instance_id"))
     return (t.course_instance.select("instance_id").distinct()
             .join(used, "instance_id", "left_anti"))
 

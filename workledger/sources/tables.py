@@ -47,14 +47,13 @@ def distinct_rows(df: DataFrame, spec: Table) -> DataFrame:
     """The table's distinct rows.
 
     A table whose feed never repeats a row is returned as is (no shuffle).
-    A table whose copies share a key is deduplicated on that key alone,
-    which hashes one column instead of all of them; otherwise every column
-    is compared.
+    Otherwise the rows go through one hash aggregation on all columns: it
+    pre-reduces copies in each task before the shuffle, lets filters on any
+    column move below it into the Parquet scan, and gives identical
+    subplans that Spark computes once and reuses.
     """
     if spec.rows_unique:
         return df
-    if spec.copy_key:
-        return df.dropDuplicates(list(spec.copy_key))
     return df.distinct()
 
 
@@ -70,9 +69,9 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = {}
-        self._raw: dict[str, DataFrame] = {}
-        for name, df in (overrides or {}).items():
-            self._frames[name] = df
+        # Given frames stand for the rows as stored; their distinct rows are
+        # derived like those of a scanned table.
+        self._raw: dict[str, DataFrame] = dict(overrides or {})
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -90,6 +89,7 @@ class Tables:
         other._frames = dict(self._frames)
         other._raw = dict(self._raw)
         other._frames.update(frames)
+        other._raw.update(frames)
         return other
 
     def __getattr__(self, name: str) -> DataFrame:
