@@ -98,8 +98,8 @@ def allocation_intake(t: Tables, stored: DataFrame | None = None,
                       batch: DataFrame | None = None) -> DataFrame:
     """Judge every batch allocation: validity first, then the instance limit.
 
-    Returns one row per batch row with ``accepted`` and a ``reason`` for
-    rejections. Invalid rows never take a place under the limit; among
+    Returns every batch row, all its columns, with ``accepted`` and a
+    ``reason`` for rejections. Invalid rows never take a place under the limit; among
     rows with the same (employee, instance, activity), the first one the
     limit accepts wins.
     """
@@ -137,11 +137,12 @@ def allocation_intake(t: Tables, stored: DataFrame | None = None,
     reason = (F.when(~F.col("_within_limit"), over)
               .when(F.col("_first").isNull(),
                     "employee, instance and activity already accepted in this batch"))
-    judged_valid = within.select("allocation_id", reason.alias("reason"))
+    columns = ALLOCATION.column_names
+    judged_valid = within.select(*columns, reason.alias("reason"))
     judged_invalid = rows.where(F.col("_invalid").isNotNull()).select(
-        "allocation_id", F.col("_invalid").alias("reason"))
+        *columns, F.col("_invalid").alias("reason"))
     return judged_valid.unionByName(judged_invalid).select(
-        "allocation_id", F.col("reason").isNull().alias("accepted"), "reason")
+        *columns, F.col("reason").isNull().alias("accepted"), "reason")
 
 
 def planned_activity_intake(t: Tables) -> DataFrame:
@@ -205,20 +206,24 @@ def run_rule_manager_in_department(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_allocation_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Judge the batch once, then derive the appended and quarantined rows.
+
+    The judged rows are written once, in folders by verdict; the accepted
+    folder is appended to the stored rows as the new allocation table and
+    the rejected folder is the quarantine, each read back with partition
+    pruning rather than judged again.
+    """
     t = Tables(spark, root)
     stored, batch = split_by_entry(t)
     out = new_output_dir(spark, "allocation_intake")
-    verdict_path = f"{out}/verdict.parquet"
-    allocation_intake(t, stored, batch).write.parquet(verdict_path)
-    verdict = spark.read.parquet(verdict_path)
-    judged = batch.join(verdict, "allocation_id")
-    judged.where("accepted").select(*ALLOCATION.column_names) \
-          .write.parquet(f"{out}/accepted.parquet")
-    judged.where(~F.col("accepted")).drop("accepted") \
-          .write.parquet(f"{out}/quarantine.parquet")
-    accepted = spark.read.parquet(f"{out}/accepted.parquet")
+    judged_path = f"{out}/judged.parquet"
+    allocation_intake(t, stored, batch).write.partitionBy("accepted").parquet(judged_path)
+    # Partition values read back as text; the verdict is a boolean.
+    judged = spark.read.parquet(judged_path).withColumn(
+        "accepted", F.col("accepted").cast("boolean"))
+    accepted = judged.where(F.col("accepted")).select(*ALLOCATION.column_names)
     write_table(stored.unionByName(accepted), table_folder(out, "allocation"))
-    return verdict.select("allocation_id", "accepted", "reason")
+    return judged.select("allocation_id", "accepted", "reason")
 
 
 def run_planned_activity_intake(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from workledger.functions.decimals import exact_sum, round2
 from workledger.functions.periods import period_end
-from workledger.functions.sizing import broadcast_if_small
 from workledger.model import DEFAULT_INSTANCE_LIMIT
 from workledger.plans import views
 from workledger.sources.tables import Tables
@@ -46,7 +45,7 @@ def priced_allocations(t: Tables) -> DataFrame:
 
 def stored_limit(t: Tables) -> int | None:
     """The smallest stored instance limit, or None when no rule row exists."""
-    return t.instance_limit.first()["lim"]
+    return t.limit_value
 
 
 def effective_limit(t: Tables) -> int:
@@ -116,7 +115,7 @@ def employee_period_workload(t: Tables) -> DataFrame:
 def department_workload_by_period(t: Tables) -> DataFrame:
     """Allocated hours, staff and instances per department, year and period."""
     emp = t.employee.select("employee_id", "department_id")
-    dept = broadcast_if_small(t.department.select("department_id"))
+    dept = t.broadcast_if_small("department", t.department.select("department_id"))
     staffed = (t.allocation.join(emp, "employee_id").join(dept, "department_id")
                .groupBy("department_id", "employee_id", "course_instance_id")
                .agg(F.sum("allocated_hours").alias("hours")))
@@ -165,7 +164,8 @@ def activity_cost_by_period(t: Tables) -> DataFrame:
         F.sum("allocated_hours").alias("hours"),
         F.sum("cost").alias("cost"))
     periods = instance_periods(t)
-    names = broadcast_if_small(t.teaching_activity.select("activity_id", "activity_name"))
+    names = t.broadcast_if_small("teaching_activity",
+                                 t.teaching_activity.select("activity_id", "activity_name"))
     joined = (per_instance.join(periods, per_instance.course_instance_id == periods.instance_id)
               .join(names, "activity_id", "left"))
     return joined.groupBy("activity_id", "activity_name", "study_year", "study_period").agg(

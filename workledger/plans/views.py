@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workledger.functions.decimals import exact_sum, round2
-from workledger.functions.sizing import broadcast_if_small
 from workledger.operators.expand import expand_by_reference
 from workledger.sources.tables import Tables
 
@@ -57,9 +56,8 @@ def course_instance_header(t: Tables) -> DataFrame:
 
 def planned_hours(t: Tables) -> DataFrame:
     """Planned part of the activity hours: planned hours times the factor."""
-    acts = broadcast_if_small(
-        t.teaching_activity.where(not_derived())
-        .select("activity_id", "activity_name", "factor"))
+    acts = t.broadcast_if_small("teaching_activity", t.teaching_activity.where(not_derived())
+                                .select("activity_id", "activity_name", "factor"))
     return t.planned_activity.join(acts, "activity_id").select(
         "course_instance_id", "activity_id", "activity_name",
         round2(F.col("planned_hours") * F.col("factor")).alias("effective_hours"))
@@ -149,7 +147,8 @@ def department_cost_by_period(t: Tables, cost: DataFrame | None = None) -> DataF
     """
     cost = allocation_cost(t) if cost is None else cost
     emp = t.employee.select("employee_id", "department_id")
-    dept = broadcast_if_small(t.department.select("department_id", "department_name"))
+    dept = t.broadcast_if_small("department",
+                                t.department.select("department_id", "department_name"))
     per_instance = (cost.join(emp, "employee_id").join(dept, "department_id")
                     .groupBy("department_id", "department_name", "course_instance_id")
                     .agg(F.sum("cost").alias("cost")))

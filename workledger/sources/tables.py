@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workledger.functions.sizing import SMALL_ROWS
 from workledger.model import TABLES, Table
 
 
@@ -72,6 +73,7 @@ class Tables:
         # Given frames stand for the rows as stored; their distinct rows are
         # derived like those of a scanned table.
         self._raw: dict[str, DataFrame] = dict(overrides or {})
+        self._small: dict[str, bool] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -88,6 +90,7 @@ class Tables:
         other = Tables(self.spark, self.root)
         other._frames = dict(self._frames)
         other._raw = dict(self._raw)
+        other._small = {k: v for k, v in self._small.items() if k not in frames}
         other._frames.update(frames)
         other._raw.update(frames)
         return other
@@ -102,3 +105,18 @@ class Tables:
         """One row, one column ``lim``: the smallest stored limit (NULL if none)."""
         return self.get("allocation_rule").agg(
             F.min("max_instances_per_period").alias("lim"))
+
+    @cached_property
+    def limit_value(self) -> int | None:
+        """The smallest stored instance limit, read once per accessor."""
+        return self.instance_limit.first()["lim"]
+
+    def is_small(self, name: str, max_rows: int = SMALL_ROWS) -> bool:
+        """Whether a table has at most ``max_rows`` distinct rows (checked once)."""
+        if name not in self._small:
+            self._small[name] = self.get(name).limit(max_rows + 1).count() <= max_rows
+        return self._small[name]
+
+    def broadcast_if_small(self, name: str, df: DataFrame) -> DataFrame:
+        """``df``, derived from table ``name``, marked for broadcast when that table is small."""
+        return F.broadcast(df) if self.is_small(name) else df
