@@ -84,3 +84,29 @@ def test_derived_activity_without_coefficients_gives_no_hours(spark):
     t = fixture_tables(spark, teaching_activity=acts)
     assert views.activity_hours(t).where(F.col("activity_id") == 8).count() == 0
     assert views.activity_hours(t).count() == 15 + 6
+
+
+def test_no_formula_coefficients_gives_only_planned_hours(spark):
+    t = fixture_tables(spark, derived_activity_coeffs=[])
+    hours = views.activity_hours(t)
+    assert hours.count() == 15
+    assert hours.where(F.col("activity_id").isin(6, 7)).count() == 0
+
+
+def test_insert_rule_falls_back_to_four_without_a_limit_row(spark):
+    from workledger.plans import intake
+    base = ROWS["allocation"][0]
+    # Employee 3 gets five more P1 instances in 2025, entered in id order.
+    extra_instances = [(f"2025-7000{k}", "IX1500", 1, 2025, "P1", 40) for k in range(5)]
+    extra = [(100 + k, 3, inst[0], 1, 3, D("1.00"), base[6]) for k, inst in
+             enumerate(extra_instances)]
+    t = fixture_tables(spark, allocation_rule=[],
+                       course_instance=ROWS["course_instance"] + extra_instances,
+                       allocation=ROWS["allocation"] + extra)
+    stored = t.allocation.where(F.col("allocation_id") < 100)
+    batch = t.allocation.where(F.col("allocation_id") >= 100)
+    rejected = {r.allocation_id for r in
+                intake.rule_allocation_limit_insert(t, stored, batch).collect()}
+    # Employee 3 already holds two P1 instances, so two more fit under four.
+    assert rejected == {102, 103, 104}
+    assert reports.limit_violations(t).count() == 0
