@@ -27,8 +27,12 @@ REPORTED_COURSE = "TH1000"
 
 
 def instance_periods(t: Tables, course_instance: DataFrame | None = None) -> DataFrame:
-    """Distinct (instance_id, study_year, study_period) triples."""
-    ci = t.course_instance if course_instance is None else course_instance
+    """Distinct (instance_id, study_year, study_period) triples.
+
+    A distinct projection does not depend on repeated rows, so the stored
+    rows are projected directly and only three columns are read.
+    """
+    ci = t.raw("course_instance") if course_instance is None else course_instance
     return ci.select("instance_id", "study_year", "study_period").distinct()
 
 
@@ -39,7 +43,9 @@ def priced_allocations(t: Tables) -> DataFrame:
     and cost, so callers can count their hours.
     """
     rates = t.employee_salary_history.select("salary_version_id", "salary_hour")
-    return t.allocation.join(rates, "salary_version_id", "left").withColumn(
+    alloc = t.columns("allocation", "allocation_id", "employee_id", "course_instance_id",
+                      "activity_id", "salary_version_id", "allocated_hours")
+    return alloc.join(rates, "salary_version_id", "left").withColumn(
         "cost", round2(F.col("allocated_hours") * F.col("salary_hour")))
 
 
@@ -114,9 +120,11 @@ def employee_period_workload(t: Tables) -> DataFrame:
 
 def department_workload_by_period(t: Tables) -> DataFrame:
     """Allocated hours, staff and instances per department, year and period."""
-    emp = t.employee.select("employee_id", "department_id")
+    emp = t.columns("employee", "employee_id", "department_id")
     dept = t.broadcast_if_small("department", t.department.select("department_id"))
-    staffed = (t.allocation.join(emp, "employee_id").join(dept, "department_id")
+    alloc = t.columns("allocation", "allocation_id", "employee_id", "course_instance_id",
+                      "allocated_hours")
+    staffed = (alloc.join(emp, "employee_id").join(dept, "department_id")
                .groupBy("department_id", "employee_id", "course_instance_id")
                .agg(F.sum("allocated_hours").alias("hours")))
     periods = instance_periods(t)
@@ -132,7 +140,8 @@ def instance_activity_coverage(t: Tables) -> DataFrame:
     keys = ["course_instance_id", "activity_id"]
     needed = views.activity_hours(t).groupBy(*keys).agg(
         F.sum("effective_hours").alias("needed"))
-    allocated = t.allocation.groupBy(*keys).agg(F.sum("allocated_hours").alias("allocated"))
+    allocated = t.columns("allocation", "allocation_id", *keys, "allocated_hours") \
+                 .groupBy(*keys).agg(F.sum("allocated_hours").alias("allocated"))
     joined = needed.join(allocated, keys, "full_outer")
     zero = F.lit(0).cast("decimal(38,2)")
     needed_hours = F.coalesce(F.col("needed").cast("decimal(38,2)"), zero)
@@ -148,7 +157,8 @@ def course_cost_by_year(t: Tables) -> DataFrame:
     """Staffing cost per course and study year over all its instances."""
     per_instance = views.allocation_cost(t).groupBy("course_instance_id").agg(
         F.sum("cost").alias("cost"))
-    triples = t.course_instance.select("instance_id", "course_code", "study_year").distinct()
+    triples = t.raw("course_instance").select("instance_id", "course_code",
+                                              "study_year").distinct()
     joined = per_instance.join(triples, per_instance.course_instance_id == triples.instance_id)
     # Each (instance, course, year) triple is distinct, so rows per group
     # are distinct instances.
@@ -209,14 +219,15 @@ def pinned_salary_mismatch(t: Tables) -> DataFrame:
     """Allocations priced at a salary version owned by another employee."""
     owners = t.employee_salary_history.select(
         "salary_version_id", F.col("employee_id").alias("version_owner"))
-    return (t.allocation.join(owners, "salary_version_id")
+    alloc = t.columns("allocation", "allocation_id", "employee_id", "salary_version_id")
+    return (alloc.join(owners, "salary_version_id")
             .where(F.col("employee_id") != F.col("version_owner"))
             .select("allocation_id", "employee_id", "salary_version_id", "version_owner"))
 
 
 def unpriced_allocations(t: Tables) -> DataFrame:
     """Allocations whose salary version is NULL ('missing') or unknown ('unknown')."""
-    alloc = t.allocation.select("allocation_id", "employee_id", "salary_version_id")
+    alloc = t.columns("allocation", "allocation_id", "employee_id", "salary_version_id")
     missing = alloc.where(F.col("salary_version_id").isNull()).withColumn(
         "reason", F.lit("missing"))
     ids = t.employee_salary_history.select("salary_version_id")
@@ -240,7 +251,9 @@ def derived_allocation_drift(t: Tables) -> DataFrame:
     """Derived-activity allocations whose frozen hours differ from the formula now."""
     formula = views.derived_hours(t).select("course_instance_id", "activity_id",
                                             "effective_hours")
-    return (t.allocation.join(formula, ["course_instance_id", "activity_id"])
+    alloc = t.columns("allocation", "allocation_id", "course_instance_id", "activity_id",
+                      "allocated_hours")
+    return (alloc.join(formula, ["course_instance_id", "activity_id"])
             .where(F.col("allocated_hours") != F.col("effective_hours"))
             .select("allocation_id", "course_instance_id", "activity_id",
                     "allocated_hours", "effective_hours",
@@ -250,7 +263,7 @@ def derived_allocation_drift(t: Tables) -> DataFrame:
 def late_allocations(t: Tables) -> DataFrame:
     """Allocations entered at or after the end of their study period."""
     periods = instance_periods(t).where(F.col("study_period").isin("P1", "P2", "P3", "P4"))
-    alloc = t.allocation.select("allocation_id", "course_instance_id", "entered_at")
+    alloc = t.columns("allocation", "allocation_id", "course_instance_id", "entered_at")
     joined = alloc.join(periods, alloc.course_instance_id == periods.instance_id)
     end = period_end(F.col("study_year"), F.col("study_period"))
     # Whole days from the end, rounded down; the difference is never
@@ -265,7 +278,7 @@ def late_allocations(t: Tables) -> DataFrame:
 def instances_without_allocation(t: Tables) -> DataFrame:
     """Instance ids that no allocation refers to."""
     used = t.raw("allocation").select(F.col("course_instance_id").alias("instance_id"))
-    return (t.course_instance.select("instance_id").distinct()
+    return (t.raw("course_instance").select("instance_id").distinct()
             .join(used, "instance_id", "left_anti"))
 
 

@@ -123,7 +123,9 @@ def allocation_cost(t: Tables) -> DataFrame:
     allocated employee. NULL or unknown versions drop out.
     """
     rates = t.employee_salary_history.select("salary_version_id", "salary_hour")
-    return t.allocation.join(rates, "salary_version_id").select(
+    alloc = t.columns("allocation", "allocation_id", "employee_id", "course_instance_id",
+                      "activity_id", "salary_version_id", "allocated_hours")
+    return alloc.join(rates, "salary_version_id").select(
         "allocation_id", "employee_id", "course_instance_id", "activity_id",
         "salary_hour",
         round2(F.col("allocated_hours") * F.col("salary_hour")).alias("cost"))
@@ -146,7 +148,7 @@ def department_cost_by_period(t: Tables, cost: DataFrame | None = None) -> DataF
     :func:`allocation_cost`; callers may pass a subset of it.
     """
     cost = allocation_cost(t) if cost is None else cost
-    emp = t.employee.select("employee_id", "department_id")
+    emp = t.columns("employee", "employee_id", "department_id")
     dept = t.broadcast_if_small("department",
                                 t.department.select("department_id", "department_name"))
     per_instance = (cost.join(emp, "employee_id").join(dept, "department_id")

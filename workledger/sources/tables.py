@@ -85,6 +85,19 @@ class Tables:
             self._frames[name] = distinct_rows(self.raw(name), TABLES[name])
         return self._frames[name]
 
+    def columns(self, name: str, *cols: str) -> DataFrame:
+        """Some columns of the table's distinct rows, one output row per distinct row.
+
+        Where equal values of a copy key mark identical rows and ``cols``
+        keep that key, the projection is taken before removing copies, so
+        the scan reads and the shuffle carries only those columns.
+        """
+        spec = TABLES[name]
+        if name not in self._frames and not spec.rows_unique and spec.copy_key \
+                and set(spec.copy_key) <= set(cols):
+            return self.raw(name).select(*cols).distinct()
+        return self.get(name).select(*cols)
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A view of the same tables with some replaced by given DataFrames."""
         other = Tables(self.spark, self.root)
