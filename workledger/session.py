@@ -8,9 +8,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: exact ANSI decimals, UTC timestamps and
-# adaptive execution (runtime join choice, partition coalescing, skew split).
+# Settings every job relies on: exact ANSI decimals, UTC timestamps,
+# adaptive execution (runtime join choice, partition coalescing, skew split)
+# and streaming state kept in RocksDB on local disk rather than on the heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
