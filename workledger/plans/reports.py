@@ -13,7 +13,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workledger.functions.decimals import exact_sum, round2
@@ -385,6 +385,25 @@ def run_resolve_layout_versions(spark, root: str) -> DataFrame:
     return resolve_layout_versions(Tables(spark, root))
 
 
+def salary_version_gaps(t: Tables) -> DataFrame:
+    """Salary version numbers an employee skips.
+
+    Versions of one employee are numbered 1, 2, ...; a skipped number means
+    a lost salary row, and allocations pinned to it cannot be priced. One
+    row per gap: the version before it (0 when the first stored version is
+    above 1), the version after it, and how many numbers are missing.
+    Employees hold few versions, so the per-employee window stays small.
+    """
+    versions = t.employee_salary_history.select("employee_id", "version_no").where(
+        F.col("version_no").isNotNull()).distinct()
+    before = Window.partitionBy("employee_id").orderBy("version_no")
+    previous = F.coalesce(F.lag("version_no").over(before), F.lit(0))
+    return (versions.withColumn("after_version", previous)
+            .where(F.col("version_no") - F.col("after_version") > 1)
+            .select("employee_id", "after_version", "version_no",
+                    (F.col("version_no") - F.col("after_version") - 1).alias("missing_versions")))
+
+
 def period_move_limit_audit(t: Tables, year: int = 2024) -> DataFrame:
     """Limit violations after one year's P2 instances move to P1.
 
@@ -395,5 +414,9 @@ def period_move_limit_audit(t: Tables, year: int = 2024) -> DataFrame:
     return limit_violations(t, move_instances_period(t, year=year))
 
 
+def run_salary_version_gaps(spark, root: str) -> DataFrame:
+    return salary_version_gaps(Tables(spark, root))
+
+
 def run_period_move_limit_audit(spark, root: str) -> DataFrame:
     return period_move_limit_audit(Tables(spark, root))
