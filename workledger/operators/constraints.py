@@ -127,7 +127,9 @@ def orphans(t: Tables, child: str, fk) -> DataFrame:
     rows = t.get(child).where(reduce(lambda a, b: a & b,
                                      [F.col(c).isNotNull() for c in fk.columns]))
     if fk.parent:
-        parent = t.get(fk.parent).select(
+        # Only the existence of a parent key matters, so repeated parent rows
+        # need not be removed first.
+        parent = t.raw(fk.parent).select(
             *[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)])
         return rows.join(parent, list(fk.columns), "left_anti")
     return rows.where(~F.col(fk.columns[0]).isin(*fk.parent_values))
