@@ -16,16 +16,13 @@ def judge_sequentially(stored, batch, periods, limit):
             held.setdefault((emp, year, period), set()).add(inst)
     rejected = set()
     for alloc_id, emp, inst in sorted(batch):
-        groups = periods.get(inst, ())
-        ok = True
-        for year, period in groups:
-            have = held.get((emp, year, period), set())
-            count = len(have) + (0 if inst in have else 1)
-            if count > limit:
-                ok = False
-        if not ok:
-            rejected.add(alloc_id)
-            continue
-        for year, period in groups:
-            held.setdefault((emp, year, period), set()).add(inst)
+        # An instance stored under several periods is judged in each on its
+        # own: it takes its place wherever it fits, and the row is rejected
+        # when any of its periods is full.
+        for year, period in periods.get(inst, ()):
+            have = held.setdefault((emp, year, period), set())
+            if len(have) + (0 if inst in have else 1) > limit:
+                rejected.add(alloc_id)
+            else:
+                have.add(inst)
     return rejected
