@@ -110,3 +110,31 @@ def test_insert_rule_falls_back_to_four_without_a_limit_row(spark):
     # Employee 3 already holds two P1 instances, so two more fit under four.
     assert rejected == {102, 103, 104}
     assert reports.limit_violations(t).count() == 0
+
+
+def test_update_keeping_employee_and_instance_still_holds_it(spark):
+    from workledger.plans import intake
+    t = fixture_tables(spark, allocation_rule=[(1,)])
+    # Allocation 18 stays with employee 5 on instance 2025-50001.
+    update = t.allocation.where(F.col("allocation_id") == 18)
+    assert intake.rule_allocation_limit_update(t, update).count() == 0
+    # Moving allocation 12 to employee 5 adds a second P1 instance.
+    moved = t.allocation.where(F.col("allocation_id") == 12) \
+                        .withColumn("employee_id", F.lit(5).cast("bigint"))
+    rejected = intake.rule_allocation_limit_update(t, moved).collect()
+    assert [r.allocation_id for r in rejected] == [12]
+
+
+def test_managers_stay_once_the_manager_column_is_mandatory(spark):
+    from workledger.plans import maintenance
+    # Employee 4 manages department 2 and has no allocation of its own here.
+    allocs = [r for r in ROWS["allocation"] if r[1] != 4 and r[4] != 4]
+    t = fixture_tables(spark, allocation=allocs)
+    loose = {r.employee_id: r.deleted for r in
+             maintenance.employee_delete(t, department_id=2).summary.collect()}
+    strict = {r.employee_id: r.deleted for r in
+              maintenance.employee_delete(t, department_id=2,
+                                          managers_mandatory=True).summary.collect()}
+    assert loose[4] is True and strict[4] is False
+    cleared = maintenance.employee_delete(t, department_id=2).tables["department"]
+    assert cleared.where(F.col("department_id") == 2).first().manager_employee_id is None

@@ -282,13 +282,15 @@ def instance_delete_cascade(t: Tables, before_year: int = 2016) -> Rewritten:
     return Rewritten(tables, summary)
 
 
-def employee_delete(t: Tables, department_id: int = 1) -> Rewritten:
+def employee_delete(t: Tables, department_id: int = 1,
+                    managers_mandatory: bool = False) -> Rewritten:
     """Delete one department's employees unless an allocation restricts it.
 
     An allocation blocks an employee when it names the employee or one of
     the employee's salary versions. Deleted employees take their salary
     versions with them; supervisor and manager references to them become
-    NULL.
+    NULL. Once the manager column is mandatory, clearing it is not
+    allowed, so ``managers_mandatory`` also keeps every department manager.
     """
     requested = (t.employee.where(F.col("department_id") == F.lit(department_id))
                  .select("employee_id").distinct())
@@ -301,9 +303,16 @@ def employee_delete(t: Tables, department_id: int = 1) -> Rewritten:
                       .select("allocation_id", "employee_id")
     blocking = by_employee.unionByName(by_version).distinct() \
         .groupBy("employee_id").agg(F.count(F.lit(1)).alias("blocking_allocations"))
+    kept = F.col("blocking_allocations").isNotNull()
+    if managers_mandatory:
+        managers = t.department.where(F.col("manager_employee_id").isNotNull()).select(
+            F.col("manager_employee_id").alias("employee_id")).distinct() \
+            .withColumn("_manager", F.lit(True))
+        requested = requested.join(managers, "employee_id", "left")
+        kept = kept | F.col("_manager").isNotNull()
     outcome = requested.join(blocking, "employee_id", "left").select(
         "employee_id",
-        F.col("blocking_allocations").isNull().alias("deleted"),
+        (~kept).alias("deleted"),
         F.coalesce("blocking_allocations", F.lit(0)).cast("bigint")
         .alias("blocking_allocations"))
     deleted = outcome.where("deleted").select("employee_id")
