@@ -89,3 +89,14 @@ def test_intake_reasons_name_the_rule(spark):
     reasons = {r.reason for r in intake.allocation_intake(t)
                .where(~F.col("accepted")).select("reason").collect()}
     assert {"salary version missing", "negative hours"} <= reasons
+
+
+def test_strict_append_refuses_a_batch_with_rejections(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.001"))
+    stored, batch = intake.split_by_entry(t)
+    with pytest.raises(intake.RejectedRows):
+        intake.append_allocations(t, stored, batch, str(tmp_path / "strict"), strict=True)
+    assert not (tmp_path / "strict" / "allocation.parquet").exists()
+    verdict = intake.append_allocations(t, stored, batch, str(tmp_path / "quarantine"))
+    appended = spark.read.parquet(str(tmp_path / "quarantine" / "allocation.parquet"))
+    assert appended.count() == stored.count() + verdict.where("accepted").count()

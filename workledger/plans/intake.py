@@ -205,27 +205,45 @@ def run_rule_manager_in_department(spark: SparkSession, root: str) -> DataFrame:
     return rules.rule_manager_in_department(t.department, t.employee)
 
 
-def run_allocation_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Judge the batch once, then derive the appended and quarantined rows.
+class RejectedRows(ValueError):
+    """A strict load found rows that break the rules; nothing was appended."""
+
+
+def append_allocations(t: Tables, stored: DataFrame, batch: DataFrame, out: str,
+                       strict: bool = False) -> DataFrame:
+    """Judge a batch, then append the accepted rows to the stored ones under ``out``.
 
     The judged rows are written once, in folders by verdict; the accepted
     folder is appended to the stored rows as the new allocation table and
     the rejected folder is the quarantine, each read back with partition
-    pruning rather than judged again.
+    pruning rather than judged again. In ``strict`` mode a single rejected
+    row fails the whole batch before anything is appended, and the error
+    names a few of them.
     """
-    t = Tables(spark, root)
-    stored, batch = split_by_entry(t)
-    out = new_output_dir(spark, "allocation_intake")
+    spark = t.spark
     judged_path = f"{out}/judged.parquet"
     allocation_intake(t, stored, batch).write.partitionBy("accepted").parquet(judged_path)
     # Partition values read back as text; the verdict is a boolean.
     judged = spark.read.parquet(judged_path).withColumn(
         "accepted", F.col("accepted").cast("boolean"))
+    if strict:
+        rejected = judged.where(~F.col("accepted"))
+        count = rejected.count()
+        if count:
+            sample = rejected.select("allocation_id", "reason").limit(5).collect()
+            listed = "; ".join(f"{r.allocation_id}: {r.reason}" for r in sample)
+            raise RejectedRows(f"{count} allocations rejected, e.g. {listed}")
     accepted = judged.where(F.col("accepted")).select(*ALLOCATION.column_names)
     write_table(stored.unionByName(accepted), table_folder(out, "allocation"))
     return judged.select("allocation_id", "accepted", "reason")
 
 
+def run_allocation_intake(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    stored, batch = split_by_entry(t)
+    return append_allocations(t, stored, batch, new_output_dir(spark, "allocation_intake"))
+
+
 def run_planned_activity_intake(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     out = new_output_dir(spark, "planned_activity_intake")
