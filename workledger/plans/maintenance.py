@@ -520,6 +520,7 @@ def run_employee_delete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_department_cost_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Store department cost of allocations entered before 2024, then merge the rest in once."""
     t = Tables(spark, root)
     stored_rows = t.allocation.where(entered_before(CUTOFF_2024))
     batch_rows = t.allocation.where(~entered_before(CUTOFF_2024))

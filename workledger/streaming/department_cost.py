@@ -49,6 +49,7 @@ def maintain_department_cost(t: Tables, allocations: DataFrame, out: str) -> Dat
 
 
 def run_streaming_department_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Keep department cost by period current while allocations arrive as a stream."""
     t = Tables(spark, root)
     out = new_output_dir(spark, "streaming_department_cost")
     return maintain_department_cost(t, table_stream(spark, root, "allocation"), out)

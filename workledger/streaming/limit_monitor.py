@@ -53,6 +53,7 @@ def monitor_instance_limits(t: Tables, allocations: DataFrame, out: str) -> Data
 
 
 def run_streaming_limit_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Monitor instance-limit violations while allocations arrive as a stream."""
     t = Tables(spark, root)
     out = new_output_dir(spark, "streaming_limit_violations")
     return monitor_instance_limits(t, table_stream(spark, root, "allocation"), out)
