@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workledger.model import Table
+from workledger.session import checkpointed
 
 
 def first_wins(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -50,7 +51,7 @@ def assign_surrogate_ids(df: DataFrame, order: list[Column | str], id_col: str,
     partition counts are the only data that leaves the executors, one row
     per partition.
     """
-    sorted_rows = df.orderBy(*order).checkpoint(eager=True)
+    sorted_rows = checkpointed(df.orderBy(*order))
     positioned = sorted_rows.select(
         "*", F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"))

@@ -23,7 +23,7 @@ from workledger.plans.maintenance import (
     write_table,
 )
 from workledger.plans.views import not_derived
-from workledger.session import new_output_dir
+from workledger.session import checkpointed, new_output_dir
 from workledger.sources.tables import Tables
 
 # Allocations entered before this instant form the stored table.
@@ -105,10 +105,11 @@ def allocation_intake(t: Tables, stored: DataFrame | None = None,
     """
     if stored is None or batch is None:
         stored, batch = split_by_entry(t)
-    emp = t.employee.select("employee_id")
-    inst = t.course_instance.select(F.col("instance_id").alias("course_instance_id"))
-    act = t.teaching_activity.select("activity_id")
-    ver = t.employee_salary_history.select("salary_version_id")
+    # Existence checks need only key columns; repeated rows do not matter.
+    emp = t.raw("employee").select("employee_id")
+    inst = t.raw("course_instance").select(F.col("instance_id").alias("course_instance_id"))
+    act = t.raw("teaching_activity").select("activity_id")
+    ver = t.raw("employee_salary_history").select("salary_version_id")
     rows = _flag(batch, emp, ["employee_id"], "_emp")
     rows = _flag(rows, inst, ["course_instance_id"], "_inst")
     rows = _flag(rows, act, ["activity_id"], "_act")
@@ -121,7 +122,12 @@ def allocation_intake(t: Tables, stored: DataFrame | None = None,
                .when(F.col("_act").isNull(), "unknown activity")
                .when(F.col("_ver").isNull(), "unknown salary version")
                .when(F.col("_dup"), "employee, instance and activity already stored"))
-    rows = rows.withColumn("_invalid", invalid).drop("_emp", "_inst", "_act", "_ver", "_dup")
+    # The judged batch feeds the limit ranking, the verdict join and the
+    # output; checkpointing it computes the five checks once and cuts the
+    # lineage in the shared checkpoint folder.
+    rows = rows.withColumn("_invalid", invalid) \
+               .drop("_emp", "_inst", "_act", "_ver", "_dup")
+    rows = checkpointed(rows)
     valid = rows.where(F.col("_invalid").isNull())
     limit = reports.effective_limit(t)
     judged = rules.judge_instance_limit(stored, valid, reports.instance_periods(t), limit)
@@ -155,7 +161,7 @@ def planned_activity_intake(t: Tables) -> DataFrame:
     stored = plans.where(F.col("planned_activity_id").isNotNull())
     batch = plans.where(F.col("planned_activity_id").isNull()).drop("planned_activity_id")
     acts = t.teaching_activity.select("activity_id", not_derived().alias("_plannable"))
-    inst = t.course_instance.select(F.col("instance_id").alias("course_instance_id"))
+    inst = t.raw("course_instance").select(F.col("instance_id").alias("course_instance_id"))
     rows = batch.join(acts, "activity_id", "left")
     rows = _flag(rows, inst, ["course_instance_id"], "_inst")
     rows = _flag(rows, stored, ["course_instance_id", "activity_id"], "_dup")

@@ -32,7 +32,7 @@ from workledger.operators.constraints import OPTIONAL_COLUMNS
 from workledger.operators.loading import apply_defaults
 from workledger.plans import reports
 from workledger.plans.maintenance import table_folder, write_table
-from workledger.session import new_output_dir
+from workledger.session import checkpointed, new_output_dir
 from workledger.sources.tables import Tables
 
 
@@ -82,7 +82,7 @@ def validate(spec: Table, rows: DataFrame, parents: dict[str, DataFrame]
         rows = rows.join(keys, list(fk.columns), "left").withColumn(
             "reason", F.coalesce("reason", F.when(present & F.col("_parent").isNull(), text))
         ).drop("_parent")
-    rows = rows.select(*spec.column_names, "reason").checkpoint()
+    rows = checkpointed(rows.select(*spec.column_names, "reason"))
     order = list(spec.primary_key) + [c for c in spec.column_names
                                       if c not in spec.primary_key]
     for key in ([spec.primary_key] if spec.primary_key else []) + list(spec.unique):
@@ -98,7 +98,7 @@ def validate(spec: Table, rows: DataFrame, parents: dict[str, DataFrame]
             "reason", F.coalesce("reason", F.when(present & F.col("_win").isNull(),
                                                   f"{','.join(key)} already loaded"))
         ).drop("_win").select(*spec.column_names, "reason")
-    rows = rows.checkpoint()
+    rows = checkpointed(rows)
     return (rows.where(F.col("reason").isNull()).drop("reason"),
             rows.where(F.col("reason").isNotNull()))
 

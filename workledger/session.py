@@ -78,3 +78,14 @@ def as_local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def checkpointed(df):
+    """``df`` materialised with a reliable checkpoint in the shared folder.
+
+    The folder is resolved first (see :func:`shared_dir`), so a local
+    session without one still works; the checkpoint cuts the lineage and
+    survives the loss of the executors that computed it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
