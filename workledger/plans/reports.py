@@ -166,6 +166,22 @@ def course_cost_by_year(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("instances"), exact_sum("cost").alias("total_cost"))
 
 
+def course_hours_by_year(t: Tables) -> DataFrame:
+    """Effective teaching hours per course and study year over all its instances.
+
+    Hours are summed per instance first and attributed through the distinct
+    (instance, course, year) triples, like :func:`course_cost_by_year`.
+    """
+    per_instance = views.activity_hours(t).groupBy("course_instance_id").agg(
+        F.sum("effective_hours").alias("hours"))
+    triples = t.raw("course_instance").select("instance_id", "course_code",
+                                              "study_year").distinct()
+    joined = per_instance.join(triples, per_instance.course_instance_id == triples.instance_id)
+    return joined.groupBy("course_code", "study_year").agg(
+        F.count(F.lit(1)).alias("instances"),
+        exact_sum("hours").alias("total_effective_hours"))
+
+
 def activity_cost_by_period(t: Tables) -> DataFrame:
     """Cost and allocated hours per activity, study year and period."""
     priced = priced_allocations(t).where(F.col("salary_hour").isNotNull())
@@ -414,6 +430,10 @@ def period_move_limit_audit(t: Tables, year: int = 2024) -> DataFrame:
     return limit_violations(t, move_instances_period(t, year=year))
 
 
+def run_course_hours_by_year(spark, root: str) -> DataFrame:
+    return course_hours_by_year(Tables(spark, root))
+
+
 def run_salary_version_gaps(spark, root: str) -> DataFrame:
     return salary_version_gaps(Tables(spark, root))
 
