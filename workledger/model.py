@@ -7,7 +7,7 @@ and build one Spark job per concern.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BooleanType,
@@ -64,8 +64,8 @@ class Table:
     unique: tuple[tuple[str, ...], ...] = ()
     checks: tuple[Check, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
-    # Columns whose equal values mark exact copies in the raw feed, so that
-    # reading distinct rows only needs to compare these columns.
+    # Columns whose equal values mark exact copies in the raw feed, so a
+    # projection that keeps them may remove copies after projecting.
     copy_key: tuple[str, ...] = ()
     # True when the raw feed never stores a row twice.
     rows_unique: bool = False
@@ -318,13 +318,3 @@ LOAD_ORDER = (
 
 # The limit the instance rule falls back to when no rule row is stored.
 DEFAULT_INSTANCE_LIMIT = 4
-
-
-@dataclass
-class Schemas:
-    """Mutable registry of table specs, for jobs that tighten a column."""
-
-    tables: dict[str, Table] = field(default_factory=lambda: dict(TABLES))
-
-    def __getitem__(self, name: str) -> Table:
-        return self.tables[name]

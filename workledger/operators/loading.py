@@ -34,13 +34,6 @@ def first_wins(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
                .select(*df.columns)
 
 
-def skip_key_clashes(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Batch rows whose key no stored row holds (NULL keys never clash)."""
-    stored_keys = stored.select(*key).where(
-        F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in key)))
-    return batch.join(stored_keys, key, "left_anti")
-
-
 def assign_surrogate_ids(df: DataFrame, order: list[Column | str], id_col: str,
                          start: int | Column = 0) -> DataFrame:
     """Give rows ids ``start + 1, start + 2, ...`` in ``order``, without gaps.

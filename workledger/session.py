@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,15 +70,6 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/workledger/{job}-{uuid.uuid4().hex}"
 
 
-def as_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can see a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def checkpointed(df):
     """``df`` materialised with a reliable checkpoint in the shared folder.
 
