@@ -24,10 +24,10 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-@pytest.fixture(scope="module")
-def arrivals(spark):
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def arrivals(spark, request):
     """Allocation rows cut into shuffled files, plus a folder they arrive in."""
-    t = Tables(spark, data_dir("sf0.001"))
+    t = Tables(spark, data_dir(request.param))
     raw = t.raw("allocation").withColumn("_part", (F.rand(3) * 6).cast("int"))
     staging = tempfile.mkdtemp(prefix="arrivals-")
     raw.write.partitionBy("_part").parquet(f"{staging}/parts")
