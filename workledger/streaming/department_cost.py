@@ -44,7 +44,7 @@ def maintain_department_cost(t: Tables, allocations: DataFrame, out: str) -> Dat
     run_available(department_cost_stream(t, allocations).writeStream
                   .outputMode("complete")
                   .option("checkpointLocation", f"{out}/checkpoint")
-                  .foreachBatch(publish))
+                  .foreachBatch(publish), t.spark)
     return t.spark.read.parquet(totals_path).select(*KEY, "total_cost")
 
 

@@ -43,7 +43,7 @@ def monitor_instance_limits(t: Tables, allocations: DataFrame, out: str) -> Data
     counts = instance_counts_stream(allocations, reports.instance_periods(t))
     run_available(counts.writeStream.outputMode("complete")
                   .option("checkpointLocation", f"{out}/checkpoint")
-                  .foreachBatch(publish))
+                  .foreachBatch(publish), t.spark)
     lim = reports.stored_limit(t)
     result = spark.read.parquet(counts_path).select("employee_id", "study_year",
                                                     "study_period", "n")

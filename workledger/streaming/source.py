@@ -40,8 +40,25 @@ def table_stream(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def run_available(writer: DataStreamWriter) -> None:
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The deduplication and aggregation state of these jobs grows with the
+    data; RocksDB keeps it on local disk instead of the executor heap. A
+    provider the session already names is left as it is.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+
+
+def run_available(writer: DataStreamWriter, spark: SparkSession | None = None) -> None:
     """Process every file available now, in as many micro-batches as needed."""
+    if spark is not None:
+        prefer_rocksdb_state(spark)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
