@@ -139,3 +139,18 @@ def test_typed_scan_refuses_a_mistyped_column(spark):
         .write.parquet(f"{folder}/allocation.parquet")
     with pytest.raises(SchemaMismatch):
         scan_typed(spark, folder, "allocation")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_instance_cascade_leaves_no_child_of_a_deleted_instance(spark, scale):
+    t = Tables(spark, data_dir(scale))
+    result = maintenance.instance_delete_cascade(t)
+    gone = t.course_instance.where(F.col("study_year") < 2016).select("instance_id").distinct()
+    for name in ("planned_activity", "allocation"):
+        left = result.tables[name].join(
+            gone.withColumnRenamed("instance_id", "course_instance_id"),
+            "course_instance_id", "left_semi")
+        assert left.count() == 0
+    assert result.tables["course_instance"].join(gone, "instance_id", "left_semi").count() == 0
+    counts = {r.table_name: (r.deleted_rows, r.remaining_rows) for r in result.summary.collect()}
+    assert sum(counts["allocation"]) == t.allocation.count()

@@ -138,3 +138,11 @@ def test_managers_stay_once_the_manager_column_is_mandatory(spark):
     assert loose[4] is True and strict[4] is False
     cleared = maintenance.employee_delete(t, department_id=2).tables["department"]
     assert cleared.where(F.col("department_id") == 2).first().manager_employee_id is None
+
+
+def test_managers_can_become_mandatory_but_supervisors_cannot(spark):
+    from workledger.operators import constraints
+    decision = {(r.table_name, r.column_name): (r.null_rows, r.accepted)
+                for r in constraints.tighten_not_null(fixture_tables(spark)).collect()}
+    assert decision[("department", "manager_employee_id")] == (0, True)
+    assert decision[("employee", "supervisor_id")] == (2, False)
