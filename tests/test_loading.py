@@ -154,3 +154,17 @@ def test_instance_cascade_leaves_no_child_of_a_deleted_instance(spark, scale):
     assert result.tables["course_instance"].join(gone, "instance_id", "left_semi").count() == 0
     counts = {r.table_name: (r.deleted_rows, r.remaining_rows) for r in result.summary.collect()}
     assert sum(counts["allocation"]) == t.allocation.count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_course_code_rename_counts_changed_rows(spark, scale):
+    t = Tables(spark, data_dir(scale))
+    result = maintenance.course_code_rename(t)
+    parents = {r.course_code for r in t.course_layout.collect()}
+    renamed = {c for c in parents if c[:1] in ("A", "B")}
+    changed = {r.table_name: r.changed_rows for r in result.summary.collect()}
+    for name in ("course_layout", "course_layout_version", "course_instance"):
+        expected = sum(1 for r in t.get(name).collect() if r.course_code in renamed)
+        assert changed[name] == expected
+        codes = {r.course_code for r in result.tables[name].collect()}
+        assert not codes & renamed

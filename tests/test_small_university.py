@@ -146,3 +146,14 @@ def test_managers_can_become_mandatory_but_supervisors_cannot(spark):
                 for r in constraints.tighten_not_null(fixture_tables(spark)).collect()}
     assert decision[("department", "manager_employee_id")] == (0, True)
     assert decision[("employee", "supervisor_id")] == (2, False)
+
+
+def test_salary_version_gaps(spark):
+    # Made-up salary rows: employee 2 skips version 2, employee 3 starts at 3,
+    # employee 4 repeats version 1 under a second id.
+    rates = [(1, 1, 1, D("950.00")), (2, 2, 1, D("650.00")), (7, 2, 3, D("700.00")),
+             (3, 3, 3, D("550.00")), (4, 4, 1, D("900.00")), (9, 4, 1, D("910.00")),
+             (5, 5, 1, D("620.00")), (6, 6, 1, D("350.00"))]
+    t = fixture_tables(spark, employee_salary_history=rates)
+    gaps = sorted(tuple(r) for r in reports.salary_version_gaps(t).collect())
+    assert gaps == [(2, 1, 3, 1), (3, 0, 3, 2)]
