@@ -168,3 +168,18 @@ def test_course_code_rename_counts_changed_rows(spark, scale):
         assert changed[name] == expected
         codes = {r.course_code for r in result.tables[name].collect()}
         assert not codes & renamed
+
+
+def test_results_do_not_depend_on_the_partition_count(spark):
+    root = data_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            t = Tables(spark, root)
+            results.append((_rows(views.department_cost_by_period(t)),
+                            _rows(maintenance.plan_id_assignment(t))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

@@ -157,3 +157,10 @@ def test_salary_version_gaps(spark):
     t = fixture_tables(spark, employee_salary_history=rates)
     gaps = sorted(tuple(r) for r in reports.salary_version_gaps(t).collect())
     assert gaps == [(2, 1, 3, 1), (3, 0, 3, 2)]
+
+
+def test_instance_and_department_totals_agree(spark):
+    t = fixture_tables(spark)
+    by_instance = views.course_instance_cost(t).agg(F.sum("total_cost")).first()[0]
+    by_department = views.department_cost_by_period(t).agg(F.sum("total_cost")).first()[0]
+    assert by_instance == by_department == D("1741614.00")
