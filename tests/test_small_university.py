@@ -164,3 +164,33 @@ def test_instance_and_department_totals_agree(spark):
     by_instance = views.course_instance_cost(t).agg(F.sum("total_cost")).first()[0]
     by_department = views.department_cost_by_period(t).agg(F.sum("total_cost")).first()[0]
     assert by_instance == by_department == D("1741614.00")
+
+
+def test_factor_applies_to_planned_hours_only(spark):
+    acts = [(7, "Examination", D("2.00"), True) if r[0] == 7 else r
+            for r in ROWS["teaching_activity"]]
+    base, changed = fixture_tables(spark), fixture_tables(spark, teaching_activity=acts)
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+    assert rows(views.activity_hours(changed)) == rows(views.activity_hours(base))
+    assert rows(views.allocation_cost(changed)) == rows(views.allocation_cost(base))
+
+
+def test_marking_an_activity_derived_drops_its_plans(spark):
+    from workledger.operators import rules
+    acts = [(2, "Lab", D("2.40"), True) if r[0] == 2 else r for r in ROWS["teaching_activity"]]
+    t = fixture_tables(spark, teaching_activity=acts)
+    assert views.activity_hours(t).where(F.col("activity_id") == 2).count() == 0
+    rejected = rules.rule_no_derived_planned(t.planned_activity, t.teaching_activity)
+    assert rejected.count() == 3
+
+
+def test_enrolment_change_moves_formula_hours_not_frozen_allocations(spark):
+    instances = [("2025-50273", "IV1351", 2, 2025, "P2", 220) if r[0] == "2025-50273" else r
+                 for r in ROWS["course_instance"]]
+    t = fixture_tables(spark, course_instance=instances)
+    hours = {(r.course_instance_id, r.activity_id): r.effective_hours
+             for r in views.activity_hours(t).collect()}
+    assert hours[("2025-50273", 7)] == D("191.50")
+    drift = {r.allocation_id: r.difference for r in reports.derived_allocation_drift(t).collect()}
+    assert drift[9] == D("-14.50")
