@@ -194,3 +194,18 @@ def test_enrolment_change_moves_formula_hours_not_frozen_allocations(spark):
     assert hours[("2025-50273", 7)] == D("191.50")
     drift = {r.allocation_id: r.difference for r in reports.derived_allocation_drift(t).collect()}
     assert drift[9] == D("-14.50")
+
+
+def test_late_allocations_at_period_bounds(spark):
+    import datetime as dt
+    p4 = ("2025-60004", "IX1500", 1, 2025, "P4", 30)
+    at = dt.datetime(2025, 4, 1, 0, 0, 0)                  # end of 2025 P1
+    before = dt.datetime(2025, 3, 31, 23, 59, 59, 999999)
+    next_year = dt.datetime(2026, 1, 3, 12, 0, 0)          # P4 ends 2026-01-01
+    allocs = [(40, 3, "2025-50001", 1, 3, D("1.00"), at),
+              (41, 3, "2025-50413", 1, 3, D("1.00"), before),
+              (42, 3, "2025-60004", 1, 3, D("1.00"), next_year)]
+    t = fixture_tables(spark, course_instance=ROWS["course_instance"] + [p4],
+                       allocation=allocs)
+    late = {r.allocation_id: r.days_late for r in reports.late_allocations(t).collect()}
+    assert late == {40: 0, 42: 2}
