@@ -209,3 +209,13 @@ def test_late_allocations_at_period_bounds(spark):
                        allocation=allocs)
     late = {r.allocation_id: r.days_late for r in reports.late_allocations(t).collect()}
     assert late == {40: 0, 42: 2}
+
+
+def test_current_salary_breaks_ties_by_id(spark):
+    # Made-up repeat: employee 4 has version 1 twice, under ids 4 and 9.
+    rates = ROWS["employee_salary_history"] + [(9, 4, 1, D("910.00"))]
+    t = fixture_tables(spark, employee_salary_history=rates)
+    latest = {r.employee_id: (r.salary_version_id, r.version_no, r.salary_hour, r.versions)
+              for r in reports.current_salary(t).collect()}
+    assert latest[4] == (9, 1, D("910.00"), 2)
+    assert latest[2] == (7, 2, D("700.00"), 2)
