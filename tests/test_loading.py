@@ -183,3 +183,10 @@ def test_results_do_not_depend_on_the_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_registered_views_match_the_jobs(spark):
+    t = Tables(spark, data_dir("odd"))
+    maintenance.register_views(t)
+    for name, view in views.VIEWS.items():
+        assert _rows(spark.sql(f"SELECT * FROM {name}")) == _rows(view(t)), name
