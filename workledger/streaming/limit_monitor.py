@@ -1,10 +1,12 @@
 """Instance-limit monitoring while allocations arrive as a stream.
 
 The state is the set of distinct (employee, instance, year, period) pairs,
-kept by a streaming deduplication; a complete-mode count per employee,
-year and period is rewritten after every micro-batch. Both survive
-restarts through the query's checkpoint, and the counts do not depend on
-arrival order or micro-batch sizes.
+kept by a streaming deduplication, and a count per employee, year and
+period. After every micro-batch only the groups over the stored limit are
+written out, so the output stays as small as the violations while the
+state keeps every count. Both survive restarts through the query's
+checkpoint, and the counts do not depend on arrival order or micro-batch
+sizes.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from workledger.plans import reports
 from workledger.session import new_output_dir
 from workledger.sources.tables import Tables
-from workledger.streaming.source import run_available, table_stream
+from workledger.streaming.source import path_exists, run_available, table_stream
 
 
 def instance_counts_stream(allocations: DataFrame, periods: DataFrame) -> DataFrame:
@@ -31,25 +33,27 @@ def instance_counts_stream(allocations: DataFrame, periods: DataFrame) -> DataFr
 def monitor_instance_limits(t: Tables, allocations: DataFrame, out: str) -> DataFrame:
     """Run the monitor over every arrived file; return the current violations.
 
-    ``out`` holds the checkpoint and the counts table; running again on the
-    same folder resumes where the last run stopped.
+    ``out`` holds the checkpoint and the violations table; running again on
+    the same folder resumes where the last run stopped. With no stored
+    limit the comparison is with NULL and nothing is reported.
     """
     spark = t.spark
-    counts_path = f"{out}/counts.parquet"
+    violations_path = f"{out}/violations.parquet"
+    lim = reports.stored_limit(t)
+    counts = instance_counts_stream(allocations, reports.instance_periods(t))
+    over = F.col("n") > F.lit(lim) if lim is not None else F.lit(False)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
+        batch.write.mode("overwrite").parquet(violations_path)
 
-    counts = instance_counts_stream(allocations, reports.instance_periods(t))
-    run_available(counts.writeStream.outputMode("complete")
+    run_available(counts.where(over).writeStream.outputMode("complete")
                   .option("checkpointLocation", f"{out}/checkpoint")
                   .foreachBatch(publish), t.spark)
-    lim = reports.stored_limit(t)
-    result = spark.read.parquet(counts_path).select("employee_id", "study_year",
-                                                    "study_period", "n")
-    if lim is None:
-        return result.where(F.lit(False))
-    return result.where(F.col("n") > F.lit(lim))
+    columns = ["employee_id", "study_year", "study_period", "n"]
+    if not path_exists(spark, violations_path):
+        return spark.createDataFrame(
+            [], "employee_id bigint, study_year int, study_period string, n bigint")
+    return spark.read.parquet(violations_path).select(*columns)
 
 
 def run_streaming_limit_violations(spark: SparkSession, root: str) -> DataFrame:
