@@ -35,7 +35,7 @@ HASH_BITS = 15
 #: A longer word is judged by this many characters from each end.
 WORD_END = 12
 CACHED_WORDS = 200_000
-BATCH_CHARS = 3 << 20
+BATCH_CHARS = 2 << 20
 
 
 def words_of(text: str) -> list[bytes]:

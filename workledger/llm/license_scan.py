@@ -46,7 +46,7 @@ TEMPLATES = [
 ]
 #: The words of ``words_of`` in a text that is not yet encoded.
 WORDS = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
-SHINGLE, WINDOW, BAND = 3, 2, 8
+SHINGLE, WINDOW = 3, 2
 NOTHING = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -92,7 +92,7 @@ class TemplateIndex:
                            for number, at in self.index[value]})
         found, last = [], (-1, 0)
         for number, start in proposed:
-            if number == last[0] and start - last[1] <= BAND // 2:
+            if number == last[0] and start - last[1] <= band_of(self.texts[number]) // 2:
                 continue  # the band around the last proposal covers this one
             last = (number, start)
             count, first, end = align(self.texts[number], codes, start)
@@ -108,17 +108,23 @@ class TemplateIndex:
                 for count, number, first, end in sorted(taken, key=lambda m: m[2])]
 
 
+def band_of(template: list[int]) -> int:
+    """By how many words a copy may run ahead of or behind its template: more for longer ones."""
+    return min(1 + len(template) // 4, 8)
+
+
 def align(template: list[int], codes: np.ndarray, start: int) -> tuple[int, int, int]:
     """The most template words found in order in the text near ``start``, and the first and last place of them.
 
-    Template word ``i`` is sought within ``BAND`` places of ``start + i``.
+    Template word ``i`` is sought within a band of places around ``start + i``.
     """
-    begin = start - BAND
-    text = [int(codes[j]) if 0 <= j < len(codes) else -1 for j in range(begin, start + len(template) + BAND + 1)]
-    above = [(0, 0, 0)] * (2 * BAND + 2)
+    band = band_of(template)
+    begin = start - band
+    text = [int(codes[j]) if 0 <= j < len(codes) else -1 for j in range(begin, start + len(template) + band + 1)]
+    above = [(0, 0, 0)] * (2 * band + 2)
     for i, word in enumerate(template):
         row = []
-        for d in range(2 * BAND + 1):
+        for d in range(2 * band + 1):
             best = max(above[d], above[d + 1], row[-1] if row else (0, 0, 0), key=lambda cell: cell[0])
             if text[i + d] == word and above[d][0] >= best[0]:
                 count, first, _ = above[d]
