@@ -1,5 +1,6 @@
 """Worked values of the small university: versioned credits and salaries."""
 
+from decimal import ROUND_HALF_UP
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -219,3 +220,10 @@ def test_current_salary_breaks_ties_by_id(spark):
               for r in reports.current_salary(t).collect()}
     assert latest[4] == (9, 1, D("910.00"), 2)
     assert latest[2] == (7, 2, D("700.00"), 2)
+
+
+def test_cost_per_hour_is_the_rounded_quotient(spark):
+    rows = reports.cost_per_hour_by_department(fixture_tables(spark)).collect()
+    assert rows
+    for r in rows:
+        assert r.cost_per_hour == (r.total_cost / r.allocated_hours).quantize(D("0.01"), ROUND_HALF_UP)

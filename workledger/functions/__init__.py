@@ -2,6 +2,5 @@
 
 from workledger.functions.decimals import exact_sum, round2
 from workledger.functions.periods import period_end, period_start
-from workledger.functions.sizing import broadcast_if_small
 
-__all__ = ["broadcast_if_small", "exact_sum", "period_end", "period_start", "round2"]
+__all__ = ["exact_sum", "period_end", "period_start", "round2"]

@@ -312,8 +312,8 @@ ALLOCATION_RULE = _add(Table(
 LOAD_ORDER = (
     "teaching_activity", "derived_activity_coeffs", "course_layout",
     "course_layout_version", "course_instance", "planned_activity", "person",
-    "department", "employee", "employee_salary_history", "allocation",
-    "allocation_rule",
+    "department", "employee", "employee_salary_history", "allocation_rule",
+    "allocation",
 )
 
 # The limit the instance rule falls back to when no rule row is stored.

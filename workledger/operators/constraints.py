@@ -17,14 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from workledger.model import TABLES, Table
-from workledger.sources.tables import Tables
-
-# Nullable by design: no supervisor, no manager yet, flag left to its default.
-OPTIONAL_COLUMNS = {
-    ("employee", "supervisor_id"),
-    ("department", "manager_employee_id"),
-    ("teaching_activity", "is_derived"),
-}
+from workledger.sources.tables import Tables, distinct_rows
 
 VALIDATED_TABLES = (
     "allocation", "planned_activity", "course_instance", "course_layout",
@@ -39,9 +32,13 @@ def _union(frames: list[DataFrame], spark: SparkSession, schema: StructType) ->
     return reduce(DataFrame.unionByName, frames)
 
 
-def _count_per_column(df: DataFrame, table: str, conditions: dict[str, F.Column],
+def _count_per_column(t: Tables, table: str, conditions: dict[str, F.Column],
                       label: str, count_name: str) -> DataFrame:
-    """One pass over ``df`` counting rows per condition, as (table, label, count) rows."""
+    """Distinct rows of ``table`` per condition, as (table, label, count) rows.
+
+    Only rows that meet some condition go through the removal of copies.
+    """
+    df = distinct_rows(t.raw(table).where(reduce(lambda a, b: a | b, conditions.values())), TABLES[table])
     aggs = [F.count(F.when(cond, F.lit(1))).alias(f"c{i}")
             for i, cond in enumerate(conditions.values())]
     counts = df.agg(*aggs)
@@ -58,9 +55,9 @@ def check_not_null(t: Tables, tables=VALIDATED_TABLES) -> DataFrame:
     frames = []
     for name in tables:
         spec = TABLES[name]
-        cols = [c for c in spec.mandatory if (name, c) not in OPTIONAL_COLUMNS]
+        cols = dict.fromkeys([*spec.mandatory, *t.tightened.get(name, [])])
         conditions = {c: F.col(c).isNull() for c in cols}
-        frames.append(_count_per_column(t.get(name), name, conditions,
+        frames.append(_count_per_column(t, name, conditions,
                                         "column_name", "null_rows"))
     return _union(frames, t.spark, StructType([
         StructField("table_name", StringType()), StructField("column_name", StringType()),
@@ -115,7 +112,7 @@ def check_predicate(t: Tables, tables=VALIDATED_TABLES) -> DataFrame:
         if not spec.checks:
             continue
         conditions = {c.name: ~F.expr(c.sql) for c in spec.checks}
-        frames.append(_count_per_column(t.get(name), name, conditions,
+        frames.append(_count_per_column(t, name, conditions,
                                         "check_name", "failing_rows"))
     return _union(frames, t.spark, StructType([
         StructField("table_name", StringType()), StructField("check_name", StringType()),
@@ -124,15 +121,15 @@ def check_predicate(t: Tables, tables=VALIDATED_TABLES) -> DataFrame:
 
 def orphans(t: Tables, child: str, fk) -> DataFrame:
     """Distinct child rows whose non-NULL reference has no parent."""
-    rows = t.get(child).where(reduce(lambda a, b: a & b,
+    rows = t.raw(child).where(reduce(lambda a, b: a & b,
                                      [F.col(c).isNotNull() for c in fk.columns]))
     if fk.parent:
         # Only the existence of a parent key matters, so repeated parent rows
         # need not be removed first.
         parent = t.raw(fk.parent).select(
             *[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)])
-        return rows.join(parent, list(fk.columns), "left_anti")
-    return rows.where(~F.col(fk.columns[0]).isin(*fk.parent_values))
+        return distinct_rows(rows.join(parent, list(fk.columns), "left_anti"), TABLES[child])
+    return distinct_rows(rows.where(~F.col(fk.columns[0]).isin(*fk.parent_values)), TABLES[child])
 
 
 def check_foreign_key(t: Tables, tables=VALIDATED_TABLES) -> DataFrame:
@@ -161,7 +158,7 @@ def check_type_bounds(t: Tables, tables=VALIDATED_TABLES) -> DataFrame:
         if not bounded:
             continue
         conditions = {c.name: F.char_length(c.name) > F.lit(c.max_length) for c in bounded}
-        frames.append(_count_per_column(t.get(name), name, conditions,
+        frames.append(_count_per_column(t, name, conditions,
                                         "column_name", "over_long_rows"))
     return _union(frames, t.spark, StructType([
         StructField("table_name", StringType()), StructField("column_name", StringType()),

@@ -1,37 +1,19 @@
-"""Pairing every row of a large table with every row of a small reference table."""
+"""Pairing every row of a large table with every row of a reference table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workledger.functions.sizing import SMALL_ROWS
 
-
-class ReferenceTooLarge(ValueError):
-    """The reference side of an expansion exceeds its size bound."""
-
-
-def expand_by_reference(df: DataFrame, reference: DataFrame, alias: str,
-                        max_rows: int = SMALL_ROWS) -> DataFrame:
+def expand_by_reference(df: DataFrame, reference: DataFrame, alias: str) -> DataFrame:
     """Repeat each row of ``df`` once per row of ``reference``.
 
-    The reference rows (checked to be at most ``max_rows``) are inlined as a
-    typed literal array and exploded next to each row, so the expansion
-    runs inside the scan's code-generated stage with no join and no
-    shuffle; output grows by the fixed factor ``len(reference)``. The
-    reference row is available as struct column ``alias``.
+    The reference rows reach every row of ``df`` as one array, the value of a
+    scalar subquery, and are exploded next to it: no join, no shuffle, and
+    nothing read before the query runs. The output grows by the factor
+    ``len(reference)``. The reference row is available as struct column
+    ``alias``.
     """
-    rows = reference.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ReferenceTooLarge(f"reference table has more than {max_rows} rows")
-    fields = reference.schema.fields
-    structs = [
-        F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields])
-        for row in rows
-    ]
-    if not structs:
-        empty = F.array_compact(F.array(F.lit(None).cast(
-            "struct<" + ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in fields) + ">")))
-        return df.select("*", F.explode(empty).alias(alias))
-    return df.select("*", F.explode(F.array(*structs)).alias(alias))
+    rows = reference.agg(F.collect_list(F.struct("*"))).scalar()
+    return df.select("*", F.explode(rows).alias(alias))

@@ -10,10 +10,12 @@ parents already loaded:
 4. business rules: no plans for derived activities, and the per-period
    instance limit over allocations in ``allocation_id`` order.
 
-The department/employee reference cycle is broken in two phases:
-departments load without managers, employees load against them, and each
-manager is then set only where it works in that department. Finally the
-manager column is made mandatory if no department is left without one.
+References that form a cycle are set in a second phase. Employees load
+without supervisors, and each supervisor is then set only where that employee
+was loaded. Departments load without managers, employees against them, and each
+manager is then set only where it works in that department. Finally the manager
+column is made mandatory if no department is left without one. Plan rows that
+arrive without an id are numbered after the largest stored one.
 
 Every loaded table is written and read back before its children use it,
 which cuts the plan lineage between phases.
@@ -28,19 +30,18 @@ from pyspark.sql import functions as F
 
 from workledger.model import LOAD_ORDER, TABLES, Table
 from workledger.operators import rules
-from workledger.operators.constraints import OPTIONAL_COLUMNS
 from workledger.operators.loading import apply_defaults
 from workledger.plans import reports
-from workledger.plans.maintenance import table_folder, write_table
+from workledger.plans.maintenance import plan_id_assignment, table_folder, write_table
 from workledger.session import checkpointed, new_output_dir
-from workledger.sources.tables import Tables
+from workledger.sources.tables import Tables, tighten
 
 
 def _row_checks(spec: Table) -> F.Column:
     """The first reason a row breaks a column-level rule, else NULL."""
     reason = None
     for col in spec.columns:
-        if not col.nullable and (spec.name, col.name) not in OPTIONAL_COLUMNS:
+        if not col.nullable:
             cond, text = F.col(col.name).isNull(), f"{col.name} is NULL"
             reason = F.when(cond, text) if reason is None else reason.when(cond, text)
     for chk in spec.checks:
@@ -103,6 +104,13 @@ def validate(spec: Table, rows: DataFrame, parents: dict[str, DataFrame]
             rows.where(F.col("reason").isNotNull()))
 
 
+def _with_loaded(rows: DataFrame, key: str, column: str, raw: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``rows`` with ``column`` from the ``raw`` rows of the same key, where ``loaded`` has the pair's other side."""
+    pairs = raw.select(key, column).join(loaded, [c for c in loaded.columns if c in (key, column)] or column, "left_semi")
+    one = pairs.groupBy(key).agg(F.min(column).alias(column))
+    return rows.drop(column).join(one, key, "left").select(*rows.columns)
+
+
 def load_dataset(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Load, validate and store every table; return a per-table summary."""
     raw = Tables(spark, root)
@@ -121,17 +129,27 @@ def load_dataset(spark: SparkSession, root: str, out: str) -> DataFrame:
         spec = TABLES[name]
         rows = raw.get(name)
         if name == "department":
-            rows = rows.withColumn("manager_employee_id", F.lit(None).cast("bigint"))
-            ok, bad = validate(spec, rows, loaded)
-        elif name == "planned_activity":
-            ok, bad = validate(spec, rows, loaded)
+            # Written once its managers are known.
+            loaded[name], turned_down = validate(
+                spec, rows.withColumn("manager_employee_id", F.lit(None).cast("bigint")), loaded)
+            continue
+        if name == "employee":
+            ok, bad = validate(spec, rows.withColumn("supervisor_id", F.lit(None).cast("bigint")), loaded)
+            colleagues = ok.select(F.col("employee_id").alias("supervisor_id"))
+            store(name, _with_loaded(ok, "employee_id", "supervisor_id", rows, colleagues), bad)
+            members = loaded[name].select(F.col("employee_id").alias("manager_employee_id"), "department_id")
+            store("department", _with_loaded(loaded["department"], "department_id", "manager_employee_id",
+                                             raw.get("department"), members), turned_down)
+            continue
+        if name == "planned_activity":
+            ok, bad = validate(spec, plan_id_assignment(raw), loaded)
             derived = rules.rule_no_derived_planned(ok, loaded["teaching_activity"])
             ok = ok.join(derived.select("planned_activity_id"), "planned_activity_id",
                          "left_anti")
             bad = bad.unionByName(derived)
         elif name == "allocation":
             ok, bad = validate(spec, rows, loaded)
-            t = raw.replace(course_instance=loaded["course_instance"])
+            t = raw.replace(course_instance=loaded["course_instance"], allocation_rule=loaded["allocation_rule"])
             limit = reports.effective_limit(t)
             judged = rules.judge_instance_limit(ok.where(F.lit(False)), ok,
                                                 reports.instance_periods(t), limit)
@@ -143,19 +161,10 @@ def load_dataset(spark: SparkSession, root: str, out: str) -> DataFrame:
             ok, bad = validate(spec, rows, loaded)
         store(name, ok, bad)
 
-    # Second phase of the cycle: managers who work in their department.
-    managers = raw.get("department").select("department_id", "manager_employee_id")
-    members = loaded["employee"].select(F.col("employee_id").alias("manager_employee_id"),
-                                        "department_id")
-    valid = managers.join(members, ["manager_employee_id", "department_id"], "left_semi")
-    departments = loaded["department"].drop("manager_employee_id").join(
-        valid, "department_id", "left").select(*TABLES["department"].column_names)
-    managed_path = f"{out}/department_managed.parquet"
-    write_table(departments, managed_path)
-    managed = spark.read.parquet(managed_path)
-    total = managed.count()
-    unmanaged = managed.where(F.col("manager_employee_id").isNull()).count()
-    # The manager column becomes mandatory only when every department has one.
+    managed = loaded["department"]
+    total, unmanaged = managed.count(), managed.where(F.col("manager_employee_id").isNull()).count()
+    if not unmanaged:
+        tighten(spark, out, [("department", "manager_employee_id")])
     summary.append(("department managers", total, total - unmanaged, unmanaged))
     return spark.createDataFrame(
         summary, "table_name string, stored_rows bigint, loaded_rows bigint, rejected_rows bigint")

@@ -12,6 +12,7 @@ import json
 from dataclasses import dataclass
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ from workledger.operators.loading import (
 )
 from workledger.plans import views
 from workledger.session import new_output_dir
-from workledger.sources.tables import Tables, scan_typed
+from workledger.sources.tables import Tables, scan_typed, tighten
 
 PLACEHOLDER_EMPLOYEE = 1
 
@@ -363,14 +364,26 @@ class CostLedger:
 
     Each version of the table lives in its own folder next to a record of
     the batch ids it includes; merging a batch id already recorded returns
-    the current version unchanged.
+    the current version unchanged, also after the folder is opened anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.version = 0
-        self.batches: list[str] = []
+        self.version, self.batches = self._newest()
+
+    def _newest(self) -> tuple[int, list[str]]:
+        """The newest version whose record is complete, and the batches it includes; 0 for a new folder."""
+        try:
+            records = self.spark.read.schema("batches string").option(
+                "pathGlobFilter", "*.parquet").parquet(f"{self.folder}/v*/batches.parquet")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, []
+        path = F.regexp_extract(F.input_file_name(), r"/v(\d+)/batches", 1).cast("int")
+        newest = records.select(path.alias("version"), "batches").orderBy(F.desc("version")).first()
+        return (newest.version, json.loads(newest.batches)) if newest else (0, [])
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/v{version:06d}"
@@ -537,13 +550,7 @@ def run_tighten_not_null(spark: SparkSession, root: str) -> DataFrame:
     decision_path = f"{out}/decision.parquet"
     decision.write.parquet(decision_path)
     written = spark.read.parquet(decision_path)
-    specs = {}
-    for row in written.where("accepted").collect():
-        spec = TABLES[row["table_name"]].with_mandatory(row["column_name"])
-        specs[spec.name] = json.loads(spec.schema.json())
-        specs[spec.name]["mandatory"] = spec.mandatory
-    spark.createDataFrame([(json.dumps(specs),)], "schemas string") \
-        .coalesce(1).write.parquet(f"{out}/schemas.parquet")
+    tighten(spark, out, [(r.table_name, r.column_name) for r in written.where("accepted").collect()])
     return written.select("table_name", "column_name", "null_rows", "accepted")
 
 

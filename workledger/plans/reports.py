@@ -121,12 +121,11 @@ def employee_period_workload(t: Tables) -> DataFrame:
 def department_workload_by_period(t: Tables) -> DataFrame:
     """Allocated hours, staff and instances per department, year and period."""
     emp = t.columns("employee", "employee_id", "department_id")
-    dept = t.broadcast_if_small("department", t.department.select("department_id"))
-    alloc = t.columns("allocation", "allocation_id", "employee_id", "course_instance_id",
-                      "allocated_hours")
-    staffed = (alloc.join(emp, "employee_id").join(dept, "department_id")
-               .groupBy("department_id", "employee_id", "course_instance_id")
-               .agg(F.sum("allocated_hours").alias("hours")))
+    # Hours are summed per employee and instance before the join on the employee,
+    # so one who holds a large share of the allocations brings few rows to it.
+    held = t.columns("allocation", "allocation_id", "employee_id", "course_instance_id", "allocated_hours").groupBy(
+        "course_instance_id", "employee_id").agg(F.sum("allocated_hours").alias("hours"))
+    staffed = held.join(emp, "employee_id").join(t.department.select("department_id"), "department_id")
     periods = instance_periods(t)
     joined = staffed.join(periods, staffed.course_instance_id == periods.instance_id)
     return joined.groupBy("department_id", "study_year", "study_period").agg(
@@ -135,6 +134,25 @@ def department_workload_by_period(t: Tables) -> DataFrame:
         exact_sum("hours").alias("allocated_hours"))
 
 
+def cost_per_hour_by_department(t: Tables) -> DataFrame:
+    """Average staffing cost per allocated hour and department, study year and period.
+
+    Only priced allocations count, in cost and in hours.
+    """
+    per_instance = priced_allocations(t).where(F.col("salary_hour").isNotNull()).groupBy(
+        "employee_id", "course_instance_id").agg(F.sum("allocated_hours").alias("hours"), F.sum("cost").alias("cost"))
+    joined = (per_instance.join(t.columns("employee", "employee_id", "department_id"), "employee_id")
+              .join(t.department.select("department_id", "department_name"), "department_id")
+              .join(instance_periods(t), F.col("course_instance_id") == F.col("instance_id")))
+    totals = joined.groupBy("department_id", "department_name", "study_year", "study_period").agg(
+        exact_sum("hours").alias("allocated_hours"), exact_sum("cost").alias("total_cost"))
+    # Whole cents by integer division: a quotient of limited scale could round a half twice.
+    cents = F.expr("(abs(total_cost) * 200 + abs(allocated_hours)) div (abs(allocated_hours) * 2)")
+    sign = F.when((F.col("total_cost") < 0) != (F.col("allocated_hours") < 0), -1).otherwise(1)
+    rate = F.when(F.col("allocated_hours") != 0, (cents * sign).cast("decimal(20,0)") / 100)
+    return totals.withColumn("cost_per_hour", rate.cast("decimal(38,2)"))
+
+
 def instance_activity_coverage(t: Tables) -> DataFrame:
     """Needed versus allocated hours per instance and activity."""
     keys = ["course_instance_id", "activity_id"]
@@ -190,8 +208,7 @@ def activity_cost_by_period(t: Tables) -> DataFrame:
         F.sum("allocated_hours").alias("hours"),
         F.sum("cost").alias("cost"))
     periods = instance_periods(t)
-    names = t.broadcast_if_small("teaching_activity",
-                                 t.teaching_activity.select("activity_id", "activity_name"))
+    names = t.teaching_activity.select("activity_id", "activity_name")
     joined = (per_instance.join(periods, per_instance.course_instance_id == periods.instance_id)
               .join(names, "activity_id", "left"))
     return joined.groupBy("activity_id", "activity_name", "study_year", "study_period").agg(
@@ -440,3 +457,7 @@ def run_salary_version_gaps(spark, root: str) -> DataFrame:
 
 def run_period_move_limit_audit(spark, root: str) -> DataFrame:
     return period_move_limit_audit(Tables(spark, root))
+
+
+def run_cost_per_hour_by_department(spark, root: str) -> DataFrame:
+    return cost_per_hour_by_department(Tables(spark, root))

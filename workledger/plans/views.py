@@ -7,8 +7,8 @@ sums are widened to decimal(38,2).
 
 Plan notes for large inputs:
 
-* the activity, coefficient and department tables are fixed-size reference
-  data and are broadcast or expanded inline after a size check;
+* Spark chooses every join from the sizes it knows or measures; the formula
+  coefficients reach the instances as one array, without a join;
 * sums are pre-aggregated on the join key before the next shuffle join, so
   an instance stored k times multiplies one partial sum rather than every
   allocation row;
@@ -56,8 +56,7 @@ def course_instance_header(t: Tables) -> DataFrame:
 
 def planned_hours(t: Tables) -> DataFrame:
     """Planned part of the activity hours: planned hours times the factor."""
-    acts = t.broadcast_if_small("teaching_activity", t.teaching_activity.where(not_derived())
-                                .select("activity_id", "activity_name", "factor"))
+    acts = t.teaching_activity.where(not_derived()).select("activity_id", "activity_name", "factor")
     return t.planned_activity.join(acts, "activity_id").select(
         "course_instance_id", "activity_id", "activity_name",
         round2(F.col("planned_hours") * F.col("factor")).alias("effective_hours"))
@@ -149,8 +148,7 @@ def department_cost_by_period(t: Tables, cost: DataFrame | None = None) -> DataF
     """
     cost = allocation_cost(t) if cost is None else cost
     emp = t.columns("employee", "employee_id", "department_id")
-    dept = t.broadcast_if_small("department",
-                                t.department.select("department_id", "department_name"))
+    dept = t.department.select("department_id", "department_name")
     per_instance = (cost.join(emp, "employee_id").join(dept, "department_id")
                     .groupBy("department_id", "department_name", "course_instance_id")
                     .agg(F.sum("cost").alias("cost")))

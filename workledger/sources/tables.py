@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workledger.functions.sizing import SMALL_ROWS
 from workledger.model import TABLES, Table
 
 
+TIGHTENED = "mandatory_columns"
+TIGHTENED_SCHEMA = "table_name string, column_name string"
+
+
 class SchemaMismatch(ValueError):
     """A stored column is missing or cannot be read as its declared type."""
 
@@ -73,7 +77,6 @@ class Tables:
         # Given frames stand for the rows as stored; their distinct rows are
         # derived like those of a scanned table.
         self._raw: dict[str, DataFrame] = dict(overrides or {})
-        self._small: dict[str, bool] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -103,7 +106,6 @@ class Tables:
         other = Tables(self.spark, self.root)
         other._frames = dict(self._frames)
         other._raw = dict(self._raw)
-        other._small = {k: v for k, v in self._small.items() if k not in frames}
         other._frames.update(frames)
         other._raw.update(frames)
         return other
@@ -124,12 +126,21 @@ class Tables:
         """The smallest stored instance limit, read once per accessor."""
         return self.instance_limit.first()["lim"]
 
-    def is_small(self, name: str, max_rows: int = SMALL_ROWS) -> bool:
-        """Whether a table has at most ``max_rows`` distinct rows (checked once)."""
-        if name not in self._small:
-            self._small[name] = self.get(name).limit(max_rows + 1).count() <= max_rows
-        return self._small[name]
-
-    def broadcast_if_small(self, name: str, df: DataFrame) -> DataFrame:
-        """``df``, derived from table ``name``, marked for broadcast when that table is small."""
-        return F.broadcast(df) if self.is_small(name) else df
+    @cached_property
+    def tightened(self) -> dict[str, list[str]]:
+        """Columns made mandatory after the tables were declared, by table."""
+        try:
+            rows = self.spark.read.schema(TIGHTENED_SCHEMA).parquet(f"{self.root}/{TIGHTENED}").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        columns: dict[str, list[str]] = {}
+        for row in rows:
+            columns.setdefault(row.table_name, []).append(row.column_name)
+        return columns
+
+
+def tighten(spark: SparkSession, folder: str, columns: list[tuple[str, str]]) -> None:
+    """Record ``(table, column)`` pairs of ``folder`` as mandatory; checks of its tables obey from then on."""
+    spark.createDataFrame(columns, TIGHTENED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/{TIGHTENED}")
