@@ -13,6 +13,7 @@ TABLE_NAMES = (
     "allocation", "planned_activity", "course_instance", "course_layout",
     "course_layout_version", "person", "employee", "employee_salary_history",
     "department", "teaching_activity", "derived_activity_coeffs", "allocation_rule",
+    "salary_version_start",
 )
 
 

@@ -16,7 +16,7 @@ from workledger.model import ALLOCATION
 from workledger.plans import intake, reports, views
 from workledger.sources.tables import Tables
 from workledger.streaming.department_cost import maintain_department_cost
-from workledger.streaming.intake import intake_stream
+from workledger.streaming.intake import accepted_so_far, intake_stream
 from workledger.streaming.limit_monitor import monitor_instance_limits
 
 
@@ -74,8 +74,16 @@ def test_streaming_department_cost(spark, arrivals):
 
 def test_streaming_intake_equals_batch_rule(spark, arrivals):
     t, files = arrivals
-    got = _run_twice(spark, files, lambda s, out: intake_stream(t, s, out))
+    folders = []
+
+    def run(stream, out):
+        folders.append(out)
+        return intake_stream(t, stream, out)
+
+    got = _run_twice(spark, files, run)
     nothing = t.allocation.where(F.lit(False))
     expected = intake.rule_allocation_limit_insert(t, nothing, t.allocation)
     assert _rows(got.select("allocation_id")) == _rows(expected.select("allocation_id"))
     assert got.count() > 0
+    accepted = accepted_so_far(t, folders[-1])
+    assert _rows(accepted) == _rows(t.allocation.join(expected, "allocation_id", "left_anti"))

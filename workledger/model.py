@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -307,6 +308,14 @@ ALLOCATION_RULE = _add(Table(
     checks=(Check("limit_positive", "max_instances_per_period >= 1"),),
 ))
 
+# The day from which each salary version holds. It comes beside the model's
+# tables, which no constraint ties it to.
+SALARY_VERSION_START = Table(
+    "salary_version_start",
+    (Column("salary_version_id", BIGINT), Column("effective_from", DateType(), nullable=True)),
+    primary_key=("salary_version_id",),
+)
+
 # Tables in an order where every parent precedes its children, apart from
 # the department <-> employee cycle, which loading breaks in two phases.
 LOAD_ORDER = (

@@ -91,3 +91,32 @@ def latest_version(history: DataFrame, entity: str, number: str, id_col: str,
     best = F.max(F.struct(number, id_col, *payload))
     return history.groupBy(entity).agg(best.alias("_v")).select(
         entity, *[F.col(f"_v.{c}").alias(c) for c in [number, id_col, *payload]])
+
+
+def without_clashes(stored: DataFrame, batch: DataFrame, keys: list[list[str]]) -> DataFrame:
+    """The distinct rows of ``batch`` that repeat none of ``keys``, in ``stored`` or among themselves.
+
+    Rows are taken in ascending order of their columns, and a skipped row blocks
+    nothing. A key with a NULL never clashes. In each pass the rows that come
+    first under all their keys are taken, and those that clash with them go; one
+    key needs one pass, several keys seldom more than two.
+    """
+    row = F.struct(*batch.columns)
+    left = batch.distinct()
+    for key in keys:
+        left = left.join(stored.select(*key), key, "left_anti")
+    taken = None
+    while True:
+        judged = left.withColumn("_first", F.lit(True))
+        for key in keys:
+            best = left.dropna(subset=key).groupBy(*key).agg(F.min(row).alias("_best"))
+            judged = judged.join(best, key, "left").withColumn(
+                "_first", F.col("_first") & (F.col("_best").isNull() | (F.col("_best") == row))).drop("_best")
+        judged = checkpointed(judged.select(*batch.columns, "_first"))
+        won = judged.where("_first").drop("_first")
+        taken = won if taken is None else taken.unionByName(won)
+        left = judged.where("not _first").drop("_first")
+        for key in keys:
+            left = left.join(won.select(*key), key, "left_anti")
+        if len(keys) == 1 or left.isEmpty():
+            return taken

@@ -9,6 +9,8 @@ reading) and returns the job's summary, read back from what was written.
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -49,12 +51,15 @@ PLACEHOLDER_EMPLOYEE = 1
 # Writing
 # ---------------------------------------------------------------------------
 
-def write_table(df: DataFrame, path: str, spec: Table | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, spec: Table | None = None,
+                mandatory: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table and return it read back.
 
     Tables whose spec names partition columns are laid out in folders by
-    them, so filters on those columns prune whole folders.
+    them, so filters on those columns prune whole folders. A NULL in one of
+    the ``mandatory`` columns fails the write.
     """
+    df = df.withColumns({c: F.coalesce(c, F.raise_error(F.lit(f"{c} is mandatory"))) for c in mandatory})
     writer = df.write.mode("errorifexists")
     if spec is not None and spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
@@ -67,6 +72,15 @@ def table_folder(out: str, name: str) -> str:
     return f"{out}/{name}.parquet"
 
 
+def write_tables(t: Tables, out: str, tables: dict[str, DataFrame]) -> None:
+    """Write changed ``tables`` of ``t`` to ``out``, where columns made mandatory stay so."""
+    for name, df in tables.items():
+        write_table(df, table_folder(out, name), TABLES[name], t.tightened.get(name, ()))
+    kept = [(name, column) for name in tables for column in t.tightened.get(name, ())]
+    if kept:
+        tighten(t.spark, out, kept)
+
+
 # ---------------------------------------------------------------------------
 # Loads
 # ---------------------------------------------------------------------------
@@ -370,45 +384,42 @@ class CostLedger:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.version, self.batches = self._newest()
+        self.path, self.batches = self._newest()
 
-    def _newest(self) -> tuple[int, list[str]]:
-        """The newest version whose record is complete, and the batches it includes; 0 for a new folder."""
+    def _newest(self) -> tuple[str | None, list[str]]:
+        """The folder of the newest version whose record is complete, and the batches it includes."""
         try:
             records = self.spark.read.schema("batches string").option(
                 "pathGlobFilter", "*.parquet").parquet(f"{self.folder}/v*/batches.parquet")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return 0, []
-        path = F.regexp_extract(F.input_file_name(), r"/v(\d+)/batches", 1).cast("int")
-        newest = records.select(path.alias("version"), "batches").orderBy(F.desc("version")).first()
-        return (newest.version, json.loads(newest.batches)) if newest else (0, [])
-
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/v{version:06d}"
+            return None, []
+        name = F.regexp_extract(F.input_file_name(), r"/(v[^/]+)/batches", 1)
+        newest = records.select(name.alias("name"), "batches").orderBy(F.desc("name")).first()
+        return (f"{self.folder}/{newest.name}", json.loads(newest.batches)) if newest else (None, [])
 
     def create(self, totals: DataFrame, batch_id: str) -> DataFrame:
         self._write(totals, [batch_id])
         return self.current()
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self._path(self.version)}/totals.parquet")
+        return self.spark.read.parquet(f"{self.path}/totals.parquet")
 
     def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
         if batch_id in self.batches:
             return self.current()
-        merged = merge_totals(self.current(), batch)
+        merged = merge_totals(self.current(), batch) if self.batches else batch
         self._write(merged, self.batches + [batch_id])
         return self.current()
 
     def _write(self, totals: DataFrame, batches: list[str]) -> None:
-        version = self.version + 1
-        path = self._path(version)
+        # A name of its own, so that a write that stopped half way is never in the way.
+        path = f"{self.folder}/v{len(batches):09d}-{uuid.uuid4().hex}"
         totals.write.parquet(f"{path}/totals.parquet")
         self.spark.createDataFrame([(json.dumps(batches),)], "batches string") \
             .coalesce(1).write.parquet(f"{path}/batches.parquet")
-        self.version, self.batches = version, batches
+        self.path, self.batches = path, batches
 
 
 CUTOFF_2024 = "2024-01-01T00:00:00Z"
@@ -522,12 +533,12 @@ def run_instance_delete_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_employee_delete(spark: SparkSession, root: str) -> DataFrame:
-    result = employee_delete(Tables(spark, root))
+    t = Tables(spark, root)
+    result = employee_delete(t, managers_mandatory="manager_employee_id" in t.tightened.get("department", ()))
     out = new_output_dir(spark, "employee_delete")
     outcome_path = f"{out}/outcome.parquet"
     result.summary.write.parquet(outcome_path)
-    for name, df in result.tables.items():
-        write_table(df, table_folder(out, name), TABLES[name])
+    write_tables(t, out, result.tables)
     return spark.read.parquet(outcome_path).select("employee_id", "deleted",
                                                    "blocking_allocations")
 

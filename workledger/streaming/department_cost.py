@@ -1,51 +1,40 @@
 """Department cost kept up to date while allocations arrive as a stream.
 
 Arriving rows are deduplicated on ``allocation_id`` (copies of a row share
-it), priced against the static salary versions, attributed to the
-employee's department and the instance's period, and summed in a
-complete-mode aggregation. No watermark is set, so rows for long-past
-periods still count; the checkpoint makes restarts neither lose nor repeat
-rows.
+it) and stored. Each micro-batch is then priced like any stored table, so
+adaptive execution spreads employees and salary versions that hold a large
+share of the rows, and its totals are merged into the ledger under the batch's
+number: a batch that is repeated after a restart counts once. No watermark is
+set, so rows for long-past periods still count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from workledger.functions.decimals import round2
+from workledger.plans.maintenance import COST_KEY, CostLedger, department_cost_of
 from workledger.session import new_output_dir
 from workledger.sources.tables import Tables
 from workledger.streaming.source import run_available, table_stream
 
-KEY = ["department_id", "department_name", "study_year", "study_period"]
-
-
-def department_cost_stream(t: Tables, allocations: DataFrame) -> DataFrame:
-    rates = t.employee_salary_history.select("salary_version_id", "salary_hour")
-    emp = t.employee.select("employee_id", "department_id")
-    dept = t.department.select("department_id", "department_name")
-    ci = t.course_instance.select("instance_id", "study_year", "study_period")
-    priced = (allocations.dropDuplicates(["allocation_id"])
-              .join(rates, "salary_version_id")
-              .withColumn("cost", round2(F.col("allocated_hours") * F.col("salary_hour"))))
-    joined = (priced.join(emp, "employee_id").join(dept, "department_id")
-              .join(ci, F.col("course_instance_id") == F.col("instance_id")))
-    return joined.groupBy(*KEY).agg(F.sum("cost").cast("decimal(38,2)").alias("total_cost"))
-
 
 def maintain_department_cost(t: Tables, allocations: DataFrame, out: str) -> DataFrame:
     """Run over every arrived file; return the stored totals table."""
-    totals_path = f"{out}/totals.parquet"
+    ledger = CostLedger(t.spark, f"{out}/ledger")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_path)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out}/arrived/batch={batch_id}"
+        batch.write.mode("append").parquet(path)
+        # A repeated batch may have been stored before it failed.
+        rows = t.spark.read.parquet(path).distinct()
+        ledger.merge(department_cost_of(t, rows), str(batch_id))
 
-    run_available(department_cost_stream(t, allocations).writeStream
-                  .outputMode("complete")
+    run_available(allocations.dropDuplicates(["allocation_id"]).writeStream
                   .option("checkpointLocation", f"{out}/checkpoint")
-                  .foreachBatch(publish), t.spark)
-    return t.spark.read.parquet(totals_path).select(*KEY, "total_cost")
+                  .foreachBatch(merge), t.spark)
+    if not ledger.batches:
+        return department_cost_of(t, t.allocation.limit(0)).select(*COST_KEY, "total_cost")
+    return ledger.current().select(*COST_KEY, "total_cost")
 
 
 def run_streaming_department_cost(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The state is the set of distinct (employee, instance, year, period) pairs,
 kept by a streaming deduplication, and a count per employee, year and
-period. After every micro-batch only the groups over the stored limit are
-written out, so the output stays as small as the violations while the
-state keeps every count. Both survive restarts through the query's
+period. Each micro-batch writes only the counts that it changed and that are
+over the stored limit. Counts never fall, so the largest one written for a
+group is the current one. Both states survive restarts through the query's
 checkpoint, and the counts do not depend on arrival order or micro-batch
 sizes.
 """
@@ -38,22 +38,22 @@ def monitor_instance_limits(t: Tables, allocations: DataFrame, out: str) -> Data
     limit the comparison is with NULL and nothing is reported.
     """
     spark = t.spark
-    violations_path = f"{out}/violations.parquet"
+    violations_path = f"{out}/violations"
     lim = reports.stored_limit(t)
     counts = instance_counts_stream(allocations, reports.instance_periods(t))
     over = F.col("n") > F.lit(lim) if lim is not None else F.lit(False)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(violations_path)
+        batch.write.mode("append").parquet(violations_path)
 
-    run_available(counts.where(over).writeStream.outputMode("complete")
+    run_available(counts.where(over).writeStream.outputMode("update")
                   .option("checkpointLocation", f"{out}/checkpoint")
                   .foreachBatch(publish), t.spark)
-    columns = ["employee_id", "study_year", "study_period", "n"]
     if not path_exists(spark, violations_path):
         return spark.createDataFrame(
             [], "employee_id bigint, study_year int, study_period string, n bigint")
-    return spark.read.parquet(violations_path).select(*columns)
+    return spark.read.parquet(violations_path).groupBy("employee_id", "study_year", "study_period").agg(
+        F.max("n").alias("n"))
 
 
 def run_streaming_limit_violations(spark: SparkSession, root: str) -> DataFrame:
