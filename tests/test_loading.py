@@ -141,6 +141,22 @@ def test_typed_scan_refuses_a_mistyped_column(spark):
         scan_typed(spark, folder, "allocation")
 
 
+@pytest.mark.parametrize("change, problem", [
+    (lambda rows: rows.drop("entered_at"), "entered_at: missing"),
+    (lambda rows: rows.withColumn("activity_id", F.col("activity_id").cast("string")),
+     "activity_id: stored string, declared bigint"),
+])
+def test_typed_scan_checks_every_part_file(spark, change, problem):
+    folder = tempfile.mkdtemp(prefix="typed parts-")
+    rows = scan_typed(spark, data_dir("sf0.001"), "allocation").limit(10).coalesce(1)
+    for _ in range(3):
+        rows.write.mode("append").parquet(f"{folder}/allocation.parquet")
+    assert scan_typed(spark, folder, "allocation").count() == 30
+    change(rows).write.mode("append").parquet(f"{folder}/allocation.parquet")
+    with pytest.raises(SchemaMismatch, match=problem):
+        scan_typed(spark, folder, "allocation")
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_instance_cascade_leaves_no_child_of_a_deleted_instance(spark, scale):
     t = Tables(spark, data_dir(scale))

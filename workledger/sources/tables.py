@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from functools import cached_property
 
+import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
+from pyarrow.parquet import read_schema
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from workledger.model import TABLES, Table
 
-
 TIGHTENED = "mandatory_columns"
 TIGHTENED_SCHEMA = "table_name string, column_name string"
 
@@ -23,26 +29,55 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _mismatches(stored: dict[str, str], declared: dict[str, str]) -> list[str]:
+    return [f"{name}: missing" if name not in stored else f"{name}: stored {stored[name]}, declared {dtype}"
+            for name, dtype in declared.items() if stored.get(name) != dtype]
+
+
+def _part_schemas(spark: SparkSession, files: list[str], names: list[str]) -> list[dict[str, str]]:
+    """The different ways in which the part ``files`` store the columns ``names``: type by name.
+
+    Only the files' footers are read, in tasks. Where Arrow does not know the
+    file system, Spark infers the parts' schemas one by one instead.
+    """
+    try:
+        fs.FileSystem.from_uri(files[0])
+    except pa.ArrowInvalid:
+        return [{f.name: f.dataType.simpleString() for f in spark.read.parquet(file).schema} for file in files]
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            seen = set()
+            for file in frame["file"]:
+                system, path = fs.FileSystem.from_uri(file)
+                # Arrow cannot tell whether old-style timestamps are in UTC; the table's inferred schema can.
+                seen.add(json.dumps({f.name: from_arrow_type(f.type).simpleString().removesuffix("_ntz")
+                                     for f in read_schema(path, filesystem=system) if f.name in names}))
+            yield pd.DataFrame({"stored": sorted(seen)}, dtype="object")
+
+    tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+    parts = spark.createDataFrame([(file,) for file in files], "file string").repartition(tasks)
+    return [json.loads(row.stored) for row in parts.mapInPandas(read, "stored string").distinct().collect()]
+
+
 def scan_typed(spark: SparkSession, root: str, name: str,
                spec: Table | None = None) -> DataFrame:
     """Read one table with its declared column names and types.
 
-    The file's own schema is only compared with the declaration, never
-    used: a missing column or a stored type that differs from the declared
-    one fails the job before any row is read. Columns the files hold beyond
+    The files' own schemas are only compared with the declaration, never
+    used: a column that is missing or stored under another type in any part
+    file fails the job before any row is read. Columns the files hold beyond
     the declaration are left unread.
     """
     spec = spec or TABLES[name]
     path = table_path(root, name)
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    problems = []
-    for col in spec.columns:
-        if col.name not in stored:
-            problems.append(f"{col.name}: missing")
-        elif stored[col.name] != col.dtype:
-            problems.append(
-                f"{col.name}: stored {stored[col.name].simpleString()}, "
-                f"declared {col.dtype.simpleString()}")
+    declared = {col.name: col.dtype.simpleString() for col in spec.columns}
+    table = spark.read.parquet(path)
+    problems = _mismatches({f.name: f.dataType.simpleString() for f in table.schema}, declared)
+    files = table.inputFiles()
+    if not problems and len(files) > 1:
+        problems = sorted({problem for stored in _part_schemas(spark, files, list(declared))
+                           for problem in _mismatches(stored, declared)})
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
     return spark.read.schema(spec.schema).parquet(path)
