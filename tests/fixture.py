@@ -2,7 +2,8 @@
 
 Course IV1351 is worth 7.5 credits in its first layout version and 15.0 in
 the second, used from period P2; employee 2 is paid 650 an hour at salary
-version 2 and 700 at version 7. Names and numbers are made up for the test.
+version 2 and 700 at version 7. The names are made up for the test; the
+salaries, credits and hours are a worked example with known results.
 """
 
 from __future__ import annotations

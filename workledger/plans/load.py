@@ -171,4 +171,5 @@ def load_dataset(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def run_load_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Load every raw table into a new folder; see :func:`load_dataset`."""
     return load_dataset(spark, root, new_output_dir(spark, "load_dataset"))

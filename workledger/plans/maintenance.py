@@ -597,9 +597,3 @@ def register_views(t: Tables) -> None:
         .createOrReplaceTempView("course_instance_cost")
     views.department_cost_by_period(named, cost=spark.table("allocation_cost")) \
         .createOrReplaceTempView("department_cost_by_period")
-
-
-def run_load_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Load every raw table into validated tables; see :mod:`workledger.plans.load`."""
-    from workledger.plans.load import load_dataset
-    return load_dataset(spark, root, new_output_dir(spark, "load_dataset"))
