@@ -159,7 +159,9 @@ def licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                              "end": spans[last][1]} for coverage, number, first, last in found])
         return pa.array(results, kind)
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), scan(text).alias("found"))
+    # Spark would otherwise scan each text once to drop those without a license and once more for the result.
+    once = scan.asNondeterministic()
+    rows = docs.select(F.col(doc_id).alias("doc_id"), once(text).alias("found"))
     return rows.select("doc_id", F.explode("found").alias("found")).select("doc_id", "found.*")
 
 
