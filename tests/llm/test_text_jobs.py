@@ -79,6 +79,16 @@ def test_fingerprints_and_groups_equal_brute_force(docs, rows, no_docs):
     assert simhash_dedup.near_copies(no_docs).collect() == []
 
 
+def test_one_document_of_each_group_stays(spark):
+    made = [(3, prose(1)), (1, prose(1)), (2, prose(2)), (2, prose(2)), (None, prose(1)), (None, prose(3)),
+            (None, prose(3)), (None, prose(4)), (5, None), (None, "")]
+    docs = spark.createDataFrame([(i, text, "k") for i, text in made], "doc_id long, text string, key string")
+    kept = simhash_dedup.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 9, r.text) for r in kept.collect())) == [
+        (1, prose(1)), (2, prose(2)), (5, None), *sorted([(9, prose(3)), (9, prose(4))])]
+
+
 def test_links_between_fingerprints_two_bits_apart(spark):
     draw = random.Random(1)
     values = [draw.getrandbits(64) for _ in range(300)]

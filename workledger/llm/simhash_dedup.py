@@ -133,11 +133,15 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """``docs`` with one document of each group of near-copies: the one with the smallest id.
 
     Rows that repeat an id count as one document, of which one row stays.
-    Rows without an id cannot be told apart and stay only as one row for all.
+    Rows without an id are told apart by their texts, and stay only where no
+    document of their group has an id.
     """
-    groups = near_copies(docs, shingle_words=shingle_words, max_bits=max_bits)
-    keep = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    unnamed = F.isnull("doc_id")
+    key = F.struct(unnamed.alias("unnamed"), "doc_id", F.when(unnamed, F.xxhash64("text")).alias("text_hash"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), F.col("text").alias("text"))
+    groups = near_copies(rows, "key", shingle_words=shingle_words, max_bits=max_bits)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
+    return rows.join(kept, F.col("key") == F.col("kept"), "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
