@@ -157,6 +157,13 @@ def test_typed_scan_checks_every_part_file(spark, change, problem):
         scan_typed(spark, folder, "allocation")
 
 
+def test_typed_scan_of_a_partitioned_table(spark):
+    folder = tempfile.mkdtemp(prefix="typed-")
+    rows = scan_typed(spark, data_dir("sf0.001"), "course_instance")
+    rows.write.partitionBy("study_year").parquet(f"{folder}/course_instance.parquet")
+    assert _rows(scan_typed(spark, folder, "course_instance")) == _rows(rows)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_instance_cascade_leaves_no_child_of_a_deleted_instance(spark, scale):
     t = Tables(spark, data_dir(scale))

@@ -76,11 +76,14 @@ def scan_typed(spark: SparkSession, root: str, name: str,
     problems = _mismatches({f.name: f.dataType.simpleString() for f in table.schema}, declared)
     files = table.inputFiles()
     if not problems and len(files) > 1:
-        problems = sorted({problem for stored in _part_schemas(spark, files, list(declared))
-                           for problem in _mismatches(stored, declared)})
+        # Columns that the table is partitioned by stand in the folders' names, not in the files.
+        folders = files[0].rsplit(f"/{name}.parquet/", 1)[-1]
+        in_files = {col: dtype for col, dtype in declared.items() if f"/{col}=" not in f"/{folders}"}
+        problems = sorted({problem for stored in _part_schemas(spark, files, list(in_files))
+                           for problem in _mismatches(stored, in_files)})
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    return spark.read.schema(spec.schema).parquet(path)
+    return spark.read.schema(spec.schema).parquet(path).select(*declared)
 
 
 def distinct_rows(df: DataFrame, spec: Table) -> DataFrame:
