@@ -216,6 +216,18 @@ def test_licenses(spark, no_docs):
     assert license_scan.licenses(no_docs).collect() == []
 
 
+def test_short_license_notices(spark):
+    texts = [f"{prose(i, i)} All rights reserved. {prose(i + 50, 9 - i)}" for i in range(10)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "all rights", "reserved rights all"])), "doc_id long, text string")
+    found = license_scan.licenses(docs).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in found) == [
+        (i, "LicenseRef-All-rights-reserved", 1) for i in range(10)]
+    assert all(texts[r.doc_id][r.begin:r.end] == "All rights reserved" for r in found)
+    found = license_scan.licenses(docs, templates=[("one", "Reserved"), ("two", "all rights")]).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted(
+        [(i, name) for i in range(10) for name in ("one", "two")] + [(10, "two"), (11, "one")])
+
+
 def test_quality_separates_junk(spark, docs, no_docs):
     # Junk of several kinds, made up for the test.
     junk = [" ".join([WORDS[i % 19]] * 80) for i in range(15)] + [prose(i).upper().replace(" ", "!! ") for i in range(15)]

@@ -7,6 +7,7 @@ share with a template give a common hash. Each hit proposes where the template
 would lie in the document. There the two are aligned word by word within a
 band, which allows for changed, missing and added words, and the alignment
 gives the matched share of the template and the span in the document.
+Templates of fewer than four words are sought word for word instead.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from workledger.llm.contamination import words_of
 from workledger.llm.storage import read_table
 
-#: Well-known license notices by SPDX identifier.
+#: Well-known license notices by SPDX identifier, or by a name that begins with LicenseRef where SPDX has none.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -43,6 +44,7 @@ TEMPLATES = [
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("LicenseRef-All-rights-reserved", "All rights reserved."),
 ]
 #: The words of ``words_of`` in a text that is not yet encoded.
 WORDS = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -69,6 +71,12 @@ def winnowed(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
+def verbatim(template: list[int], codes: np.ndarray) -> list[int]:
+    """Where the words of ``template`` stand in a row."""
+    count = max(len(codes) - len(template) + 1, 0)
+    return np.flatnonzero(np.logical_and.reduce([codes[i:i + count] == w for i, w in enumerate(template)])).tolist()
+
+
 class TemplateIndex:
     """The words of license templates and the inverted index of their winnowed hashes."""
 
@@ -77,8 +85,11 @@ class TemplateIndex:
         texts = [words_of(text.encode()) for _, text in templates]
         self.codes = {word: i for i, word in enumerate(dict.fromkeys(w for words in texts for w in words))}
         self.texts = [[self.codes[w] for w in words] for words in texts]
+        self.short = [number for number, text in enumerate(self.texts) if 0 < len(text) < SHINGLE + WINDOW - 1]
         self.index: dict[int, list[tuple[int, int]]] = {}
         for number, text in enumerate(self.texts):
+            if number in self.short:
+                continue
             for place, value in zip(*(x.tolist() for x in winnowed(np.array(text)))):
                 self.index.setdefault(value, []).append((number, place))
         self.hashes = np.array(sorted(self.index), dtype=np.uint64)
@@ -90,7 +101,9 @@ class TemplateIndex:
         hit = np.isin(hashes, self.hashes)
         proposed = sorted({(number, place - at) for place, value in zip(places[hit].tolist(), hashes[hit].tolist())
                            for number, at in self.index[value]})
-        found, last = [], (-1, 0)
+        found = [(len(self.texts[number]), number, place, place + len(self.texts[number]) - 1)
+                 for number in self.short for place in verbatim(self.texts[number], codes)]
+        last = (-1, 0)
         for number, start in proposed:
             if number == last[0] and start - last[1] <= band_of(self.texts[number]) // 2:
                 continue  # the band around the last proposal covers this one
@@ -141,8 +154,8 @@ def licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``coverage`` is the share of the template's words that the document has in
     order, at least ``least_coverage``; ``begin`` and ``end`` are positions of
     characters. Where templates overlap the one with more matched words counts.
-    Templates of fewer than four words are not sought. Documents without a
-    license, null texts among them, have no row; repeated rows repeat theirs.
+    Templates of fewer than four words must stand word for word. Documents without
+    a license, null texts among them, have no row; repeated rows repeat theirs.
     """
     shared = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates or TEMPLATES))
     kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()),
