@@ -228,6 +228,33 @@ def test_short_license_notices(spark):
         [(i, name) for i in range(10) for name in ("one", "two")] + [(10, "two"), (11, "one")])
 
 
+def test_related_licenses_are_told_apart(spark):
+    fsf = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public " \
+          "License as published by the Free Software Foundation; {} of the License"
+    bsd = license_scan.BSD_OPENING + ":\n1. " + license_scan.BSD_SOURCE[2:] + "\n2. " + license_scan.BSD_BINARY
+    gnu = "This work is licensed under the GNU General Public License"
+    grant, provided = license_scan.MIT_GRANT, "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND"
+    expected = {
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0", "Licensed under CC BY-NC 9.0.": "LicenseRef-CC",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        f"{gnu}, version 2.": "GPL-2.0", f"{gnu}, version 3.": "GPL-3.0", f"{gnu}, version 3 or later.": "GPL-3.0-or-later",
+        f"{gnu}.": "LicenseRef-GPL", gnu.replace("General", "Affero General") + ", version 3.": "AGPL-3.0",
+        fsf.format("General", "version 2"): "GPL-2.0",
+        fsf.format("General", "either version 2") + ", or (at your option) any later version.": "GPL-2.0-or-later",
+        fsf.format("Lesser General", "either version 2.1") + ", or any later version.": "LGPL-2.1-or-later",
+        "Released under the BSD License.": "LicenseRef-BSD", "Released under the Apache License.": "LicenseRef-Apache",
+        "Licensed under the Apache License, Version 1.1.": "Apache-1.1", "Licensed under the MIT License.": "MIT",
+        license_scan.BSD_OPENING: "LicenseRef-BSD", bsd: "BSD-2-Clause", bsd + "\n3. " + license_scan.BSD_NAMES: "BSD-3-Clause",
+        bsd + "3. " + license_scan.BSD_ADVERTISING + "4. " + license_scan.BSD_NAMES: "BSD-4-Clause",
+        f"{grant}, subject to the following conditions: {provided}": "MIT", f"{grant}.\n\n{provided}": "MIT-0",
+    }
+    docs = spark.createDataFrame([(f"{prose(1)} {text} {prose(2)}", text) for text in expected], "text string, doc_id string")
+    found = [(r.doc_id, r.license) for r in license_scan.licenses(docs).collect()]
+    assert sorted(found) == sorted(expected.items())
+
+
 def test_quality_separates_junk(spark, docs, no_docs):
     # Junk of several kinds, made up for the test.
     junk = [" ".join([WORDS[i % 19]] * 80) for i in range(15)] + [prose(i).upper().replace(" ", "!! ") for i in range(15)]
