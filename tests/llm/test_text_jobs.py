@@ -20,6 +20,7 @@ from workledger.llm import (
     vector_dedup)
 from workledger.llm.components import connected_components
 from workledger.llm.meeting import local_roots
+from workledger.llm.storage import hashed_sample
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, fp long, overlap string, quality string, rows int"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -268,6 +269,16 @@ def test_quality_separates_junk(spark, docs, no_docs):
     assert quality.sound_documents(no_docs).collect() == []
 
 
+def test_models_learn_from_documents_without_ids(spark):
+    made = [(None, prose(i), "en") for i in range(400)] + [(None, prose(0), "en")] * 600 + [(i, " ", "en") for i in range(900)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    sample = [r.text for r in hashed_sample(docs.where("doc_id is null"), 50).collect()]
+    assert len(set(sample)) == len(sample) == 50
+    assert quality.fit_quality(docs, train_docs=20) is not None
+    assert language_id.learn_languages(docs.where("doc_id is null"), train_docs=20) is not None
+    assert quality.sound_documents(docs).count() == 1000
+
+
 def test_quality_against_stored_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{root}/labels.parquet")

@@ -193,9 +193,9 @@ def train_field(texts: list[tuple[str, str]], chains: int = 1000, chain_words: i
 
 def learn_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                     train_docs: int = 1500) -> ChainField | None:
-    """The field learned from at most ``train_docs`` rows with a text and a language, chosen by a hash of their ids."""
+    """The field learned from at most ``train_docs`` rows with a text and a language, chosen by a hash of the rows."""
     rows = labelled.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    sample = hashed_sample(rows.where("text is not null and lang is not null"), "doc_id", train_docs)
+    sample = hashed_sample(rows.where("text is not null and lang is not null"), train_docs)
     return train_field([(r.text, r.lang) for r in sample.collect()])
 
 

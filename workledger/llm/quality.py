@@ -35,6 +35,8 @@ LABELLERS = {
     "symbol_words": (0.2, 0.02),        # words that end with a symbol
 }
 POOR, SOUND, ABSTAIN = "p", "s", "-"
+#: What separates words.
+BLANKS = " \t\n\r\x0b\f"
 HASH_BITS = 12
 WINDOW_WORDS = 500
 CHUNK_BYTES = 1 << 22
@@ -154,18 +156,16 @@ def fit_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tra
     """The scorer for ``docs``, or None if no text has a word.
 
     The labellers' accuracies come from the votes on all documents. The scorer is
-    trained on at most ``train_docs`` of them, chosen by a hash of their ids.
+    trained on at most ``train_docs`` of those with a word, chosen by a hash of id and text.
     """
     seen = docs.select(_vote_pattern(text).alias("votes")).where("votes is not null").groupBy("votes").count().collect()
     if not seen:
         return None
     patterns, counts = zip(*((r[0], r[1]) for r in sorted(seen)))
     model = estimate_labellers(list(patterns), list(counts))
-    sample = hashed_sample(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", train_docs)
-    texts = [r.text.encode() for r in sample.select("text").collect() if r.text and r.text.strip()]
-    texts = [t for t in texts if t.strip()]
-    if not texts:
-        return None
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    sample = hashed_sample(rows.where(F.ltrim("text", F.lit(BLANKS)) != ""), train_docs)
+    texts = [r.text.encode() for r in sample.select("text").collect()]
     return train_scorer(texts, model.sound_odds([votes(measures(t)) for t in texts]))
 
 

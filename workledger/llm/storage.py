@@ -24,16 +24,19 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows, chosen by a hash of ``key``: the same ones in every run.
+def hashed_sample(df: DataFrame, rows: int) -> DataFrame:
+    """``rows`` distinct rows, or all if there are fewer, chosen by a hash of all columns: the same ones in every run.
 
     Meant for fitting models on a bounded number of examples. A first filter
-    on the hash keeps nearly all other rows out of the final ordering.
+    on the hash keeps nearly all other rows out of the final ordering. It is
+    set by the number of distinct rows: rows that share an id, or have none,
+    differ in their text, and equal ones can neither fill nor empty the sample.
     """
-    total = max(df.count(), 1)
-    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30))
-    bound = int((1 << 30) * min(1.0, (1.2 * rows + 50) / total))
-    return df.where(place < bound).orderBy(place, F.col(key)).limit(rows)
+    value = F.xxhash64(F.lit("sample"), *df.columns)
+    distinct = max(df.agg(F.approx_count_distinct(value, 0.02)).first()[0], 1)
+    place = F.pmod(value, F.lit(1 << 30))
+    bound = int((1 << 30) * min(1.0, (1.2 * rows + 50) / distinct))
+    return df.where(place < bound).distinct().orderBy(place, *df.columns).limit(rows)
 
 
 def lower_ascii(text: Column) -> Column:
