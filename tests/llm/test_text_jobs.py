@@ -310,6 +310,17 @@ def test_languages_of_odd_texts(spark, docs, no_docs):
     assert {r.language.lang for r in language_id.with_language(made, None).collect()} == {"und"}
 
 
+def test_languages_without_blanks_between_words():
+    # Random characters and letters, made up for the test.
+    draw = random.Random(7)
+    chinese = lambda: "，".join("".join(chr(0x4E00 + draw.randrange(300)) for _ in range(40)) for _ in range(5)) + "。"
+    model = language_id.train_field([(chinese(), "zh") for _ in range(30)] + [(prose(i), "greek") for i in range(30)])
+    mixed, quoted = language_id._label([chinese() + prose(50, 12), "alpha“beta”—gamma"], model)
+    assert mixed["lang"] == "zh" and mixed["n_words"] == 112
+    assert quoted["lang"] == "greek" and quoted["n_words"] == 3
+    assert "".join(language_id.words_of("a" * 70 + "文字化")) == "a" * 70 + "文字化"
+
+
 def test_forward_backward_equals_enumeration():
     said, moves = np.random.default_rng(0).random((4, 2)), np.array([[3.0, 1.0], [0.5, 2.0]])
     forward, backward = language_id.forward_backward(said, moves, np.array([0, 3]), np.array([3, 1]))

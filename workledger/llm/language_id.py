@@ -27,20 +27,22 @@ from pyspark.sql import functions as F
 from workledger.llm.storage import hashed_sample, read_table
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
-#: Bytes of lower-case UTF-8 text that are in no word become blanks; line ends stay, to close a chain.
-WORD_BYTES = bytes(b if 97 <= b <= 122 or b >= 128 or b == 10 else 32 for b in range(256))
-LINE_END = b"\n"
+#: Letters of scripts that set no blanks between words: Chinese and Japanese, and those of Southeast Asia.
+HAN_KANA = r"\u3041-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+SOUTHEAST = r"\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u1000-\u103f\u1780-\u17d3"
+#: Runs of letters. Those without blanks are cut to about the length of words there, others after 24 letters, so that
+#: every letter takes part and long runs weigh as much as the words that they hold.
+WORD = rf"[^\W\d_{HAN_KANA}{SOUTHEAST}]{{1,24}}|[{HAN_KANA}]{{1,2}}|[{SOUTHEAST}]{{1,4}}"
+WORDS, WORDS_AND_LINES = re.compile(WORD), re.compile(WORD + "|\n")
+LINE_END = "\n"
 HASH_BITS = 15
-#: A longer word is judged by this many characters from each end.
-WORD_END = 12
 CACHED_WORDS = 200_000
 BATCH_CHARS = 2 << 20
 
 
-def words_of(text: str) -> list[bytes]:
-    """Runs of letters a-z and characters beyond ASCII, in lower case, and a token for each line end."""
-    return text.lower().encode().translate(WORD_BYTES).replace(LINE_END, b" \n ").split(b" ")
+def words_of(text: str) -> list[str]:
+    """The words in lower case, and a token for each line end, which closes a chain."""
+    return WORDS_AND_LINES.findall(text.lower())
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +51,7 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     The features are the n-grams of two and three characters, with marks for
     the word's start and end, and the prefix and suffix of three letters.
     """
-    marked = [f"^{w}$" if len(w) <= 2 * WORD_END else f"^{w[:WORD_END]}{w[-WORD_END:]}$" for w in words]
+    marked = [f"^{w}$" for w in words]
     sizes = np.fromiter(map(len, marked), np.int64, len(words))
     chars = np.frombuffer(("".join(marked) + "$$$").encode("utf-32-le"), dtype=np.uint32)
     begins, count = np.cumsum(sizes) - sizes, len(chars) - 3
@@ -72,7 +74,7 @@ class ChainField:
     weights: np.ndarray
     transitions: np.ndarray
     lexicon: dict[str, np.ndarray]
-    _places: dict[bytes, int] = field(default_factory=dict, repr=False)
+    _places: dict[str, int] = field(default_factory=dict, repr=False)
     _scores: np.ndarray | None = field(default=None, repr=False)
 
     def scores(self, words: list[str]) -> np.ndarray:
@@ -82,19 +84,17 @@ class ChainField:
         places, begins = word_features(words)
         return np.add.reduceat(self.weights[places], begins) + known
 
-    def places(self, tokens: list[bytes]) -> np.ndarray:
-        """Rows of ``_scores`` for ``tokens``; -1 for line ends and -2 for what has no letter. Caches what is new."""
+    def places(self, tokens: list[str]) -> np.ndarray:
+        """Rows of ``_scores`` for ``tokens``; -1 for line ends. Caches what is new."""
         if self._scores is None or len(self._places) > CACHED_WORDS:
-            self._places, self._scores = {LINE_END: -1, b"": -2}, np.zeros((0, len(self.languages)), np.float32)
-        places = np.fromiter(map(self._places.get, tokens, repeat(-3)), np.int64, len(tokens))
-        missing = np.flatnonzero(places == -3)
+            self._places, self._scores = {LINE_END: -1}, np.zeros((0, len(self.languages)), np.float32)
+        places = np.fromiter(map(self._places.get, tokens, repeat(-2)), np.int64, len(tokens))
+        missing = np.flatnonzero(places == -2)
         if len(missing):
             absent = [tokens[i] for i in missing.tolist()]
-            new = [(t, "".join(LETTERS.findall(t.decode()))) for t in dict.fromkeys(absent)]
-            self._places.update((t, -2) for t, word in new if not word)
-            new = [(t, word) for t, word in new if word]
-            self._places.update(zip((t for t, _ in new), range(len(self._scores), len(self._scores) + len(new))))
-            parts = [self.scores([w for _, w in new[i:i + 50_000]]) for i in range(0, len(new), 50_000)]
+            new = list(dict.fromkeys(absent))
+            self._places.update(zip(new, range(len(self._scores), len(self._scores) + len(new))))
+            parts = [self.scores(new[i:i + 50_000]) for i in range(0, len(new), 50_000)]
             self._scores = np.concatenate([self._scores, *parts]).astype(np.float32)
             places[missing] = np.fromiter(map(self._places.get, absent), np.int64, len(absent))
         return places
@@ -141,7 +141,7 @@ def forward_backward(said: np.ndarray, moves: np.ndarray, starts: np.ndarray,
 def train_field(texts: list[tuple[str, str]], chains: int = 1000, chain_words: int = 32,
                 steps: int = 40, seed: int = 0) -> ChainField | None:
     """The field for ``(text, language)`` examples; None if no example has a word."""
-    split = [(LETTERS.findall(text.lower()), lang) for text, lang in texts]
+    split = [(WORDS.findall(text.lower()), lang) for text, lang in texts]
     split = [(words, lang) for words, lang in split if words]
     languages = sorted({lang for _, lang in split})
     if not languages:
@@ -203,8 +203,6 @@ def _label(texts: list[str | None], model: ChainField) -> list[dict]:
     words = [[*words_of(text), LINE_END] if text else [LINE_END] for text in texts]
     places = model.places([w for doc in words for w in doc])
     doc_of = np.repeat(np.arange(len(texts)), [len(doc) for doc in words])
-    # What has no letter is left out before the chains are laid.
-    places, doc_of = places[places > -2], doc_of[places > -2]
     chances = model.word_probabilities(places)
     chances[places < 0] = 0
     totals = np.stack([np.bincount(doc_of, column, len(texts)) for column in chances.T], axis=1)
