@@ -148,6 +148,12 @@ def test_longest_match_reaches_beyond_the_window():
     assert found["spans"] == [{"begin": 1, "end": 7}, {"begin": 8, "end": 12}]
 
 
+def test_longest_match_begins_inside_another():
+    tests = contamination.TestSuffixes([(1, "a b c d e"), (2, "c d e f g h")], 3)
+    found, = contamination.search_shard([b"a b c d e f g h".split()], tests, [{}])
+    assert found["longest_match"] == 6 and found["n_hit"] == 8
+
+
 def test_mix_meets_targets(spark, no_docs):
     draw = random.Random(2)
     made = [(i, " ".join(["w"] * draw.randrange(1, 60)), None, ["a", "b", "c", None][min(i % 9, 3)]) for i in range(3000)]

@@ -114,14 +114,15 @@ def search_shard(docs: list[list[bytes]], tests: TestSuffixes, before: list[dict
     results = []
     for words, start, found, old in zip(docs, shard.starts.tolist(), hits, before):
         spans = [(s["begin"], s["end"]) for s in old.get("spans", [])]
-        names, longest, reached = set(old.get("item_ids", [])), old.get("longest_match", 0), -1
+        names, longest = set(old.get("item_ids", [])), old.get("longest_match", 0)
+        reached: dict[tuple[int, int], int] = {}  # where the last match ends, by item and its offset in the text
         for place, size, owned in sorted(found, key=lambda hit: hit[:2]):
             spans.append((place - start, place - start + size))
-            for number, _ in owned:
+            for number, at in owned:
                 names |= tests.names[number]
-            if place + size > reached:
-                match = max(shard.shared_words(place, tests.items[number], at) for number, at in owned)
-                longest, reached = max(longest, match), place + match
+                if place + size > reached.get((number, place - at), -1):
+                    match = shard.shared_words(place, tests.items[number], at)
+                    longest, reached[number, place - at] = max(longest, match), place + match
         merged: list[list[int]] = []
         for begin, end in sorted(spans):
             if merged and begin <= merged[-1][1]:
