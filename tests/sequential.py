@@ -16,13 +16,11 @@ def judge_sequentially(stored, batch, periods, limit):
             held.setdefault((emp, year, period), set()).add(inst)
     rejected = set()
     for alloc_id, emp, inst in sorted(batch):
-        # An instance stored under several periods is judged in each on its
-        # own: it takes its place wherever it fits, and the row is rejected
-        # when any of its periods is full.
-        for year, period in periods.get(inst, ()):
-            have = held.setdefault((emp, year, period), set())
-            if len(have) + (0 if inst in have else 1) > limit:
-                rejected.add(alloc_id)
-            else:
-                have.add(inst)
+        groups = [held.setdefault((emp, year, period), set()) for year, period in periods.get(inst, ())]
+        # An instance takes a place in all of its periods or, if one is full, in none.
+        if any(len(have | {inst}) > limit for have in groups):
+            rejected.add(alloc_id)
+            continue
+        for have in groups:
+            have.add(inst)
     return rejected

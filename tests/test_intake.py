@@ -33,13 +33,11 @@ def _sequential_allocation_intake(t, stored, batch, limit):
                 or triple in triples):
             verdict[r.allocation_id] = False
             continue
-        fits = True
-        for year, period in periods.get(r.course_instance_id, ()):
-            # Each period of an instance stored under several judges on its own.
-            have = held.setdefault((r.employee_id, year, period), set())
-            if len(have) + (0 if r.course_instance_id in have else 1) > limit:
-                fits = False
-            else:
+        groups = [held.setdefault((r.employee_id, year, period), set())
+                  for year, period in periods.get(r.course_instance_id, ())]
+        fits = all(len(have | {r.course_instance_id}) <= limit for have in groups)
+        if fits:
+            for have in groups:
                 have.add(r.course_instance_id)
         verdict[r.allocation_id] = fits
         if fits:

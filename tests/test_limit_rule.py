@@ -58,13 +58,24 @@ def test_random_batches_match_sequential_model(spark):
     rng = random.Random(7)
     instances = [f"i{k}" for k in range(30)]
     periods = [(i, 2020 + rng.randrange(2), f"P{rng.randrange(1, 3)}") for i in instances]
-    # An instance stored under two periods (a repeated id) is judged in both.
-    periods.append(("i0", 2030, "P4"))
-    rows = [(k, rng.randrange(4), rng.choice(instances + ["unknown"])) for k in range(400)]
-    stored, batch = rows[:100], rows[100:]
-    for limit in (1, 3, 5):
-        got = _rejected(spark, stored, batch, periods, limit)
-        assert got == judge_sequentially(stored, batch, _period_map(periods), limit)
+    # Many instances are stored under two or three periods (repeated ids).
+    shared = [(i, 2020 + rng.randrange(2), f"P{rng.randrange(1, 4)}") for i in rng.choices(instances, k=20)]
+    periods = sorted({*periods, *shared})
+    rows = [(k, rng.randrange(12), rng.choice(instances + ["unknown"])) for k in range(500)]
+    for limit, stored in ((1, 0), (3, 60), (5, 60)):
+        before, batch = rows[:stored], rows[stored:]
+        got = _rejected(spark, before, batch, periods, limit)
+        assert got == judge_sequentially(before, batch, _period_map(periods), limit)
+
+
+def test_a_rejected_row_takes_no_place_in_its_other_period(spark):
+    periods = [("both", 2025, "P1"), ("both", 2025, "P2"), ("one", 2025, "P1"), ("two", 2025, "P2"), ("more", 2025, "P1")]
+    batch = [(1, 7, "two"), (2, 7, "both"), (3, 7, "one"), (4, 7, "both"), (5, 7, "more")]
+    frames = [spark.createDataFrame(rows, schema) for rows, schema in (
+        ([], ALLOC_SCHEMA), (batch, ALLOC_SCHEMA), (periods, PERIOD_SCHEMA))]
+    rejected = rules.first_rejection(rules.judge_instance_limit(*frames, 1), 1).collect()
+    # The later row of the same instance finds the first period full as well.
+    assert {(r.allocation_id, r.study_period) for r in rejected} == {(2, "P2"), (4, "P1"), (5, "P1")}
 
 
 def test_insert_rule_on_stored_tables(spark):
