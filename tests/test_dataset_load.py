@@ -1,10 +1,14 @@
 """The full load leaves tables that pass every check, and changes that outlive the session hold."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.fixture import fixture_tables
 from tests.sequential import judge_sequentially
+from workledger.model import LOAD_ORDER
 from workledger.operators import constraints, rules
 from workledger.plans import load, maintenance, reports
 from workledger.session import new_output_dir
@@ -72,3 +76,46 @@ def test_saving_rows_unchanged_always_passes_within_the_limit_of_the_others(spar
     judged = rules.judge_instance_limit(frame.where("allocation_id < 4"), moved, periods, 4)
     assert judged.where("not accepted").count() == len(judge_sequentially(
         rows[:4], [(9, 7, "i4")], {f"i{i}": [(2025, "P1")] for i in range(5)}, 4)) == 1
+
+
+def test_a_skipped_person_blocks_nobody(spark):
+    persons = [("1", "a", "b", "x", "0", "s"), ("2", "a", "b", "x", "0", "s"), ("2", "a", "b", "y", "0", "s")]
+    t = fixture_tables(spark, person=persons, employee=[(1, "1", 1, "t", "s", 2), (2, "2", 1, "t", "s", None)],
+                       department=[(1, "Physics", 2), (2, "Music", 1)])
+    out = new_output_dir(spark, "test")
+    load.load_delivery(spark, t, out)
+    loaded = Tables(spark, out)
+    assert {(r.personal_number, r.email) for r in loaded.person.collect()} == {("1", "x"), ("2", "y")}
+    assert {(r.employee_id, r.supervisor_id) for r in loaded.employee.collect()} == {(1, 2), (2, None)}
+    assert {(r.department_id, r.manager_employee_id) for r in loaded.department.collect()} == {(1, 2), (2, None)}
+
+
+def test_rows_wait_for_what_they_refer_to(spark):
+    t = fixture_tables(spark)
+    nothing = {name: t.get(name).limit(0) for name in LOAD_ORDER}
+    late = ("course_layout", "course_layout_version", "teaching_activity")
+    first, second = t.replace(**{name: nothing[name] for name in late}), t.replace(**nothing | {name: t.get(name) for name in late})
+    out = new_output_dir(spark, "test")
+    load.load_delivery(spark, first, f"{out}/1")
+    assert Tables(spark, f"{out}/1").course_instance.count() == 0
+    load.load_delivery(spark, second, f"{out}/2", f"{out}/1")
+    again = load.load_delivery(spark, second, f"{out}/3", f"{out}/2").collect()
+    load.load_delivery(spark, t, f"{out}/whole")
+    assert all(r.added_rows == r.waiting_rows == 0 for r in again)
+    for name in LOAD_ORDER:
+        rows = [sorted(map(str, Tables(spark, f"{out}/{folder}").get(name).collect())) for folder in ("3", "whole")]
+        assert rows[0] == rows[1] and rows[0], name
+
+
+def test_mandatory_column_is_recorded_beside_its_table(spark):
+    folder, t = new_output_dir(spark, "test"), fixture_tables(spark)
+    for name in ("department", "employee"):
+        t.get(name).write.parquet(f"{folder}/{name}.parquet")
+    maintenance.run_tighten_not_null(spark, folder)
+    recorded = [f"{base}/{name}" for base in [new_output_dir(spark, "x").rsplit("/", 1)[0].removeprefix("file:")]
+                for name in os.listdir(base) if name.startswith("tighten_not_null")]
+    newest = Tables(spark, max(recorded, key=os.path.getmtime))
+    assert newest.tightened == {"department": ["manager_employee_id"]} and newest.department.count() == 2
+    with pytest.raises(Exception, match="manager_employee_id is mandatory"):
+        maintenance.write_tables(newest, new_output_dir(spark, "test"), {
+            "department": newest.department.withColumn("manager_employee_id", F.lit(None).cast("bigint"))})

@@ -11,7 +11,7 @@ from workledger.operators.loading import assign_surrogate_ids, first_wins, witho
 from workledger.plans import views
 from workledger.plans.maintenance import table_folder, write_table
 from workledger.session import new_output_dir
-from workledger.sources.tables import Tables
+from workledger.sources.tables import Tables, read_typed
 
 #: What may not repeat in each table of the catalogue; the first key names a row.
 CATALOGUE_KEYS = {
@@ -43,8 +43,7 @@ def load_delivery(spark: SparkSession, stored: str | None, delivery: dict[str, D
     for name, rows in delivery.items():
         spec = TABLES[name]
         rows = rows.select(*spec.column_names)
-        before = rows.where(F.lit(False)) if stored is None else spark.read.parquet(
-            table_folder(stored, name)).select(*spec.column_names)
+        before = rows.where(F.lit(False)) if stored is None else read_typed(spark, stored, name)
         added[name] = write_table(without_clashes(before, rows, CATALOGUE_KEYS[name]), f"{out}/added/{name}.parquet")
         write_table(before.unionByName(added[name]), table_folder(out, name), spec)
     return added

@@ -228,10 +228,9 @@ def append_allocations(t: Tables, stored: DataFrame, batch: DataFrame, out: str,
     """
     spark = t.spark
     judged_path = f"{out}/judged.parquet"
-    allocation_intake(t, stored, batch).write.partitionBy("accepted").parquet(judged_path)
-    # Partition values read back as text; the verdict is a boolean.
-    judged = spark.read.parquet(judged_path).withColumn(
-        "accepted", F.col("accepted").cast("boolean"))
+    verdicts = allocation_intake(t, stored, batch)
+    verdicts.write.partitionBy("accepted").parquet(judged_path)
+    judged = spark.read.schema(verdicts.schema).parquet(judged_path)
     if strict:
         rejected = judged.where(~F.col("accepted"))
         count = rejected.count()

@@ -1,24 +1,27 @@
-"""Loading a whole raw dataset into validated tables.
+"""Loading raw tables into validated ones, empty or filled.
 
 Tables load in dependency order, parents first, each judged against the
 parents already loaded:
 
 1. mandatory columns, check conditions and text lengths;
-2. references to loaded parents (a NULL reference passes);
-3. primary and unique keys, where the row with the smallest primary key
-   (then smallest row) wins a clash;
-4. business rules: no plans for derived activities, and the per-period
-   instance limit over allocations in ``allocation_id`` order.
+2. references to loaded parents (a NULL reference passes), and no plans for
+   derived activities;
+3. primary and unique keys, where stored rows win every clash and then the row
+   with the smallest primary key (then smallest row); a skipped row blocks nothing;
+4. the per-period instance limit over allocations in ``allocation_id`` order.
 
 References that form a cycle are set in a second phase. Employees load
 without supervisors, and each supervisor is then set only where that employee
 was loaded. Departments load without managers, employees against them, and each
 manager is then set only where it works in that department. Finally the manager
-column is made mandatory if no department is left without one. Plan rows that
+column is made mandatory if no department is left without one; from then on
+departments without a manager are rejected. Plan rows that
 arrive without an id are numbered after the largest stored one.
 
-Every loaded table is written and read back before its children use it,
-which cuts the plan lineage between phases.
+Rejected rows wait, with their reasons, and are judged again with the next
+delivery, which may bring the rows that they refer to. Every loaded table is
+written and read back before its children use it, which cuts the plan lineage
+between phases.
 """
 
 from __future__ import annotations
@@ -30,141 +33,143 @@ from pyspark.sql import functions as F
 
 from workledger.model import LOAD_ORDER, TABLES, Table
 from workledger.operators import rules
-from workledger.operators.loading import apply_defaults
+from workledger.operators.loading import apply_defaults, without_clashes
 from workledger.plans import reports
 from workledger.plans.maintenance import plan_id_assignment, table_folder, write_table
 from workledger.session import checkpointed, new_output_dir
-from workledger.sources.tables import Tables, tighten
+from workledger.sources.tables import Tables, read_typed, scan_typed, tighten
+
+REASON = "reason"
 
 
 def _row_checks(spec: Table) -> F.Column:
     """The first reason a row breaks a column-level rule, else NULL."""
-    reason = None
-    for col in spec.columns:
-        if not col.nullable:
-            cond, text = F.col(col.name).isNull(), f"{col.name} is NULL"
-            reason = F.when(cond, text) if reason is None else reason.when(cond, text)
-    for chk in spec.checks:
-        cond, text = ~F.expr(chk.sql), f"check {chk.name} fails"
-        reason = F.when(cond, text) if reason is None else reason.when(cond, text)
-    for col in spec.columns:
-        if col.max_length:
-            cond = F.char_length(col.name) > F.lit(col.max_length)
-            text = f"{col.name} longer than {col.max_length}"
-            reason = F.when(cond, text) if reason is None else reason.when(cond, text)
-    return reason if reason is not None else F.lit(None).cast("string")
-
-
-def validate(spec: Table, rows: DataFrame, parents: dict[str, DataFrame]
-             ) -> tuple[DataFrame, DataFrame]:
-    """Split a table's distinct rows into (accepted, rejected with a reason).
-
-    Every rule adds to one ``reason`` column through joins on the same
-    rows, so the plan grows linearly; it is checkpointed after the
-    reference checks and after the key checks.
+    failures = [(F.col(c.name).isNull(), f"{c.name} is NULL") for c in spec.columns if not c.nullable]
+    failures += [(~F.expr(check.sql), f"check {check.name} fails") for check in spec.checks]
+    failures += [(F.char_length(c.name) > F.lit(c.max_length), f"{c.name} longer than {c.max_length}")
+                 for c in spec.columns if c.max_length]
+    return F.coalesce(*[F.when(failed, text) for failed, text in failures])
+
+
+def validate(spec: Table, rows: DataFrame, parents: dict[str, DataFrame], stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that may join ``stored`` and those that may not, with a reason.
+
+    References to tables outside ``parents`` are not judged. ``rows`` may have
+    columns beyond those of the table, which are kept.
     """
-    rows = apply_defaults(rows, spec).withColumn("reason", _row_checks(spec))
+    columns = rows.columns
+    rows = rows.withColumn(REASON, _row_checks(spec))
     for fk in spec.foreign_keys:
-        present = F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in fk.columns))
+        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fk.columns])
         text = f"{','.join(fk.columns)} has no parent"
         if fk.parent == "":
             orphan = present & ~F.col(fk.columns[0]).isin(*fk.parent_values)
-            rows = rows.withColumn("reason", F.coalesce("reason", F.when(orphan, text)))
-            continue
-        if fk.parent != spec.name and fk.parent not in parents:
-            # A parent that loads later (the manager of a department) is
-            # resolved in the second phase of the cycle.
-            continue
-        source = rows.where(F.col("reason").isNull()) if fk.parent == spec.name \
-            else parents[fk.parent]
-        keys = source.select(*[F.col(p).alias(c) for p, c in
-                               zip(fk.parent_columns, fk.columns)]).distinct() \
-                     .withColumn("_parent", F.lit(True))
-        rows = rows.join(keys, list(fk.columns), "left").withColumn(
-            "reason", F.coalesce("reason", F.when(present & F.col("_parent").isNull(), text))
-        ).drop("_parent")
-    rows = checkpointed(rows.select(*spec.column_names, "reason"))
-    order = list(spec.primary_key) + [c for c in spec.column_names
-                                      if c not in spec.primary_key]
-    for key in ([spec.primary_key] if spec.primary_key else []) + list(spec.unique):
-        present = F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in key))
-        rest = [c for c in order if c not in key]
-        live = rows.where(F.col("reason").isNull() & present)
-        winners = live.groupBy(*key).agg(F.min(F.struct(*rest)).alias("_w")).select(
-            *key, *[F.col(f"_w.{c}").alias(c) for c in rest]).withColumn("_win", F.lit(True))
-        r, w = rows.alias("r"), winners.alias("w")
-        same = reduce(lambda a, b: a & b,
-                      [F.col(f"r.{c}").eqNullSafe(F.col(f"w.{c}")) for c in spec.column_names])
-        rows = r.join(w, same, "left").select("r.*", "w._win").withColumn(
-            "reason", F.coalesce("reason", F.when(present & F.col("_win").isNull(),
-                                                  f"{','.join(key)} already loaded"))
-        ).drop("_win").select(*spec.column_names, "reason")
-    rows = checkpointed(rows)
-    return (rows.where(F.col("reason").isNull()).drop("reason"),
-            rows.where(F.col("reason").isNotNull()))
-
-
-def _with_loaded(rows: DataFrame, key: str, column: str, raw: DataFrame, loaded: DataFrame) -> DataFrame:
-    """``rows`` with ``column`` from the ``raw`` rows of the same key, where ``loaded`` has the pair's other side."""
-    pairs = raw.select(key, column).join(loaded, [c for c in loaded.columns if c in (key, column)] or column, "left_semi")
-    one = pairs.groupBy(key).agg(F.min(column).alias(column))
-    return rows.drop(column).join(one, key, "left").select(*rows.columns)
-
-
-def load_dataset(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Load, validate and store every table; return a per-table summary."""
-    raw = Tables(spark, root)
+            rows = rows.withColumn(REASON, F.coalesce(REASON, F.when(orphan, text)))
+        elif fk.parent in parents:
+            keys = parents[fk.parent].select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)]).distinct()
+            rows = rows.join(keys.withColumn("_parent", F.lit(True)), list(fk.columns), "left").withColumn(
+                REASON, F.coalesce(REASON, F.when(present & F.col("_parent").isNull(), text))).drop("_parent")
+    if spec.name == "planned_activity":
+        derived = parents["teaching_activity"].where("is_derived").select("activity_id", F.lit(True).alias("_derived"))
+        rows = rows.join(derived, "activity_id", "left").withColumn(
+            REASON, F.coalesce(REASON, F.when(F.col("_derived"), "activity is derived"))).drop("_derived")
+    rows = checkpointed(rows.select(*columns, REASON))
+    sound, broken = rows.where(F.col(REASON).isNull()).drop(REASON), rows.where(F.col(REASON).isNotNull())
+    keys = [list(key) for key in (spec.primary_key, *spec.unique) if key]
+    if not keys:
+        return sound.join(stored, spec.column_names, "left_anti").select(*columns), broken
+    taken = checkpointed(without_clashes(stored, sound, keys))
+    clashes = sound.exceptAll(taken).withColumn(REASON, F.lit("a key is already loaded"))
+    return taken, broken.unionByName(clashes)
+
+
+def _set_where_loaded(rows: DataFrame, column: str, loaded: DataFrame) -> DataFrame:
+    """``rows`` with ``column`` set as given where ``loaded`` has the row that it refers to."""
+    return rows.join(loaded.distinct().withColumn("_loaded", F.lit(True)), loaded.columns, "left").withColumn(
+        column, F.when(F.col("_loaded"), F.col("_given"))).drop("_loaded")
+
+
+def load_delivery(spark: SparkSession, delivery: Tables, out: str, before: str | None = None) -> DataFrame:
+    """Load the raw tables of ``delivery`` and what waits in the folder ``before`` on top of the tables stored there.
+
+    All tables are written to ``out``, the rejected rows to ``waiting`` in it. Stored
+    rows never change. Returns per table how many rows were stored, added and rejected.
+    """
+    earlier = Tables(spark, before) if before else delivery
     loaded: dict[str, DataFrame] = {}
-    summary = []
+    counts = {}
 
-    def store(name: str, ok: DataFrame, bad: DataFrame) -> None:
-        write_table(ok, table_folder(out, name), TABLES[name])
-        bad.write.parquet(f"{out}/rejected/{name}.parquet")
-        loaded[name] = spark.read.parquet(table_folder(out, name)) \
-                            .select(*TABLES[name].column_names)
-        rejected = spark.read.parquet(f"{out}/rejected/{name}.parquet")
-        summary.append((name, raw.raw(name).count(), loaded[name].count(), rejected.count()))
+    def stored(name: str) -> DataFrame:
+        return read_typed(spark, before, name) if before else spark.createDataFrame([], TABLES[name].schema)
+
+    def arriving(name: str) -> DataFrame:
+        spec = TABLES[name]
+        rows = apply_defaults(plan_id_assignment(delivery.replace(planned_activity=delivery.planned_activity.unionByName(
+            stored(name)))).join(stored(name), spec.column_names, "left_anti") if name == "planned_activity" else delivery.get(name), spec)
+        if before:
+            rows = rows.unionByName(spark.read.schema(spec.schema).parquet(f"{before}/waiting/{name}.parquet"))
+        # A delivery that comes twice brings rows that are stored: they are neither new nor in the way.
+        same = reduce(lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in spec.column_names])
+        return rows.distinct().alias("r").join(stored(name).alias("s"), same, "left_anti")
+
+    def store(name: str, added: DataFrame, rejected: DataFrame) -> None:
+        columns = TABLES[name].column_names
+        new = write_table(added.select(*columns), f"{out}/added/{name}.parquet")
+        waiting = write_table(rejected.select(*columns, REASON), f"{out}/waiting/{name}.parquet")
+        loaded[name] = write_table(stored(name).unionByName(new), table_folder(out, name), TABLES[name],
+                                   earlier.tightened.get(name, ()))
+        counts[name] = (name, stored(name).count(), new.count(), waiting.count())
 
     for name in LOAD_ORDER:
         spec = TABLES[name]
-        rows = raw.get(name)
         if name == "department":
             # Written once its managers are known.
-            loaded[name], turned_down = validate(
-                spec, rows.withColumn("manager_employee_id", F.lit(None).cast("bigint")), loaded)
+            rows = arriving(name).withColumn("_given", F.col("manager_employee_id")).withColumn(
+                "manager_employee_id", F.lit(None).cast("bigint"))
+            departments, unfit = validate(spec, rows, loaded, stored(name))
+            loaded[name] = stored(name).unionByName(departments.drop("_given"))
             continue
+        rows = arriving(name)
         if name == "employee":
-            ok, bad = validate(spec, rows.withColumn("supervisor_id", F.lit(None).cast("bigint")), loaded)
-            colleagues = ok.select(F.col("employee_id").alias("supervisor_id"))
-            store(name, _with_loaded(ok, "employee_id", "supervisor_id", rows, colleagues), bad)
-            members = loaded[name].select(F.col("employee_id").alias("manager_employee_id"), "department_id")
-            store("department", _with_loaded(loaded["department"], "department_id", "manager_employee_id",
-                                             raw.get("department"), members), turned_down)
+            rows = rows.withColumn("_given", F.col("supervisor_id")).withColumn("supervisor_id", F.lit(None).cast("bigint"))
+            added, rejected = validate(spec, rows, loaded, stored(name))
+            colleagues = stored(name).select("employee_id").unionByName(added.select("employee_id"))
+            store(name, _set_where_loaded(added, "supervisor_id", colleagues.select(F.col("employee_id").alias("_given"))),
+                  rejected.withColumn("supervisor_id", F.col("_given")))
+            managed = _set_where_loaded(departments, "manager_employee_id", loaded[name].select(
+                F.col("employee_id").alias("_given"), "department_id"))
+            if "manager_employee_id" in earlier.tightened.get("department", ()):
+                without = F.col("manager_employee_id").isNull()
+                unfit = unfit.unionByName(managed.where(without).withColumn(REASON, F.lit("manager_employee_id is NULL")))
+                managed = managed.where(~without)
+            store("department", managed, unfit.withColumn("manager_employee_id", F.col("_given")))
             continue
-        if name == "planned_activity":
-            ok, bad = validate(spec, plan_id_assignment(raw), loaded)
-            derived = rules.rule_no_derived_planned(ok, loaded["teaching_activity"])
-            ok = ok.join(derived.select("planned_activity_id"), "planned_activity_id",
-                         "left_anti")
-            bad = bad.unionByName(derived)
-        elif name == "allocation":
-            ok, bad = validate(spec, rows, loaded)
-            t = raw.replace(course_instance=loaded["course_instance"], allocation_rule=loaded["allocation_rule"])
+        added, rejected = validate(spec, rows, loaded, stored(name))
+        if name == "allocation":
+            t = delivery.replace(course_instance=loaded["course_instance"], allocation_rule=loaded["allocation_rule"])
             limit = reports.effective_limit(t)
-            judged = rules.judge_instance_limit(ok.where(F.lit(False)), ok,
-                                                reports.instance_periods(t), limit)
-            over = rules.first_rejection(judged, limit).select("allocation_id", "reason")
-            ok = ok.join(over, "allocation_id", "left_anti")
-            bad = bad.unionByName(
-                rows.join(over, "allocation_id").select(*spec.column_names, "reason"))
-        else:
-            ok, bad = validate(spec, rows, loaded)
-        store(name, ok, bad)
-
-    managed = loaded["department"]
-    total, unmanaged = managed.count(), managed.where(F.col("manager_employee_id").isNull()).count()
-    if not unmanaged:
+            judged = rules.judge_instance_limit(stored(name), added, reports.instance_periods(t), limit)
+            over = checkpointed(rules.first_rejection(judged, limit).select("allocation_id", REASON))
+            rejected = rejected.unionByName(added.join(over, "allocation_id").select(*spec.column_names, REASON))
+            added = added.join(over, "allocation_id", "left_anti")
+        store(name, added, rejected)
+
+    mandatory = [(table, column) for table, columns in earlier.tightened.items() for column in columns]
+    if mandatory:
+        tighten(spark, out, mandatory)
+    elif loaded["department"].where("manager_employee_id is null").isEmpty():
         tighten(spark, out, [("department", "manager_employee_id")])
+    return spark.createDataFrame([counts[name] for name in LOAD_ORDER],
+                                 "table_name string, stored_rows bigint, added_rows bigint, waiting_rows bigint")
+
+
+def load_dataset(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Load, validate and store every raw table of ``root``; return a per-table summary."""
+    raw = Tables(spark, root, {name: scan_typed(spark, root, name) for name in LOAD_ORDER})
+    summary = [(r.table_name, raw.raw(r.table_name).count(), r.added_rows, r.waiting_rows)
+               for r in load_delivery(spark, raw, out).collect()]
+    departments = read_typed(spark, out, "department")
+    total, unmanaged = departments.count(), departments.where("manager_employee_id is null").count()
     summary.append(("department managers", total, total - unmanaged, unmanaged))
     return spark.createDataFrame(
         summary, "table_name string, stored_rows bigint, loaded_rows bigint, rejected_rows bigint")

@@ -20,13 +20,9 @@ from pyspark.sql import functions as F
 
 from workledger.functions.decimals import round2
 from workledger.model import (
-    ALLOCATION,
-    COURSE_INSTANCE,
-    COURSE_LAYOUT,
     COURSE_LAYOUT_VERSION,
     EMPLOYEE,
     EMPLOYEE_SALARY_HISTORY,
-    PERSON,
     PLANNED_ACTIVITY,
     TABLES,
     TEACHING_ACTIVITY,
@@ -42,7 +38,7 @@ from workledger.operators.loading import (
 )
 from workledger.plans import views
 from workledger.session import new_output_dir
-from workledger.sources.tables import Tables, scan_typed, tighten
+from workledger.sources.tables import Tables, read_typed, scan_typed, tighten
 
 PLACEHOLDER_EMPLOYEE = 1
 
@@ -64,8 +60,8 @@ def write_table(df: DataFrame, path: str, spec: Table | None = None,
     if spec is not None and spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    return back.select(*df.columns)
+    # With its schema a table without rows, and so perhaps without files, can be read too.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def table_folder(out: str, name: str) -> str:
@@ -447,40 +443,36 @@ def run_typed_scan(spark: SparkSession, root: str) -> DataFrame:
 def run_allocation_dedup_load(spark: SparkSession, root: str) -> DataFrame:
     out = _write_all(spark, "allocation_dedup_load",
                      {"allocation": allocation_dedup_load(Tables(spark, root))})
-    return spark.read.parquet(table_folder(out, "allocation")).select(*ALLOCATION.column_names)
+    return read_typed(spark, out, "allocation")
 
 
 def run_course_layout_load(spark: SparkSession, root: str) -> DataFrame:
     out = _write_all(spark, "course_layout_load",
                      {"course_layout": course_layout_load(Tables(spark, root))})
-    return spark.read.parquet(table_folder(out, "course_layout")) \
-                .select(*COURSE_LAYOUT.column_names)
+    return read_typed(spark, out, "course_layout")
 
 
 def run_person_load(spark: SparkSession, root: str) -> DataFrame:
     out = _write_all(spark, "person_load", {"person": person_load(Tables(spark, root))})
-    return spark.read.parquet(table_folder(out, "person")).select(*PERSON.column_names)
+    return read_typed(spark, out, "person")
 
 
 def run_plan_id_assignment(spark: SparkSession, root: str) -> DataFrame:
     out = _write_all(spark, "plan_id_assignment",
                      {"planned_activity": plan_id_assignment(Tables(spark, root))})
-    return spark.read.parquet(table_folder(out, "planned_activity")) \
-                .select(*PLANNED_ACTIVITY.column_names)
+    return read_typed(spark, out, "planned_activity")
 
 
 def run_activity_append(spark: SparkSession, root: str) -> DataFrame:
     out = _write_all(spark, "activity_append",
                      {"teaching_activity": activity_append(Tables(spark, root))})
-    return spark.read.parquet(table_folder(out, "teaching_activity")) \
-                .select(*TEACHING_ACTIVITY.column_names)
+    return read_typed(spark, out, "teaching_activity")
 
 
 def run_move_instances_period(spark: SparkSession, root: str) -> DataFrame:
     out = _write_all(spark, "move_instances_period",
                      {"course_instance": move_instances_period(Tables(spark, root))})
-    return spark.read.parquet(table_folder(out, "course_instance")) \
-                .select(*COURSE_INSTANCE.column_names)
+    return read_typed(spark, out, "course_instance")
 
 
 def _append_rows(spark: SparkSession, job: str, name: str, stored: DataFrame,
@@ -556,13 +548,14 @@ def run_department_cost_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_tighten_not_null(spark: SparkSession, root: str) -> DataFrame:
-    decision = constraints.tighten_not_null(Tables(spark, root))
-    out = new_output_dir(spark, "tighten_not_null")
-    decision_path = f"{out}/decision.parquet"
-    decision.write.parquet(decision_path)
-    written = spark.read.parquet(decision_path)
-    tighten(spark, out, [(r.table_name, r.column_name) for r in written.where("accepted").collect()])
-    return written.select("table_name", "column_name", "null_rows", "accepted")
+    """Decide which columns become mandatory, and write their tables with the record that enforces it."""
+    t, out = Tables(spark, root), new_output_dir(spark, "tighten_not_null")
+    decision = write_table(constraints.tighten_not_null(t), f"{out}/decision.parquet")
+    write_tables(t, out, {name: t.get(name) for name, _ in constraints.TIGHTENABLE})
+    accepted = [(r.table_name, r.column_name) for r in decision.where("accepted").collect()]
+    if accepted:
+        tighten(spark, out, accepted)
+    return decision.select("table_name", "column_name", "null_rows", "accepted")
 
 
 def run_register_views(spark: SparkSession, root: str) -> DataFrame:

@@ -37,13 +37,15 @@ def _mismatches(stored: dict[str, str], declared: dict[str, str]) -> list[str]:
 def _part_schemas(spark: SparkSession, files: list[str], names: list[str]) -> list[dict[str, str]]:
     """The different ways in which the part ``files`` store the columns ``names``: type by name.
 
-    Only the files' footers are read, in tasks. Where Arrow does not know the
-    file system, Spark infers the parts' schemas one by one instead.
+    Only the files' footers are read, in tasks. Where Arrow cannot open the file
+    system, Spark merges the parts' schemas, also in tasks. It fails on a column
+    of several types; one that only some parts lack shows as NULL in their rows.
     """
     try:
         fs.FileSystem.from_uri(files[0])
-    except pa.ArrowInvalid:
-        return [{f.name: f.dataType.simpleString() for f in spark.read.parquet(file).schema} for file in files]
+    except (pa.ArrowInvalid, OSError):
+        merged = spark.read.option("mergeSchema", "true").parquet(*files).schema
+        return [{f.name: f.dataType.simpleString() for f in merged}]
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -60,19 +62,30 @@ def _part_schemas(spark: SparkSession, files: list[str], names: list[str]) -> li
     return [json.loads(row.stored) for row in parts.mapInPandas(read, "stored string").distinct().collect()]
 
 
+def read_typed(spark: SparkSession, root: str, name: str, spec: Table | None = None) -> DataFrame:
+    """One table under its declared schema, without looking at its files first: the plan starts no job."""
+    spec = spec or TABLES[name]
+    return spark.read.schema(spec.schema).parquet(table_path(root, name)).select(*spec.column_names)
+
+
 def scan_typed(spark: SparkSession, root: str, name: str,
                spec: Table | None = None) -> DataFrame:
-    """Read one table with its declared column names and types.
+    """One table under its declared schema, once every file is known to hold it.
 
     The files' own schemas are only compared with the declaration, never
     used: a column that is missing or stored under another type in any part
     file fails the job before any row is read. Columns the files hold beyond
-    the declaration are left unread.
+    the declaration are left unread. Loads check raw tables in this way; jobs
+    on loaded tables use :func:`read_typed`.
     """
     spec = spec or TABLES[name]
-    path = table_path(root, name)
     declared = {col.name: col.dtype.simpleString() for col in spec.columns}
-    table = spark.read.parquet(path)
+    try:
+        table = spark.read.parquet(table_path(root, name))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_typed(spark, root, name, spec)  # A table without files has no rows.
     problems = _mismatches({f.name: f.dataType.simpleString() for f in table.schema}, declared)
     files = table.inputFiles()
     if not problems and len(files) > 1:
@@ -83,7 +96,7 @@ def scan_typed(spark: SparkSession, root: str, name: str,
                            for problem in _mismatches(stored, in_files)})
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    return spark.read.schema(spec.schema).parquet(path).select(*declared)
+    return read_typed(spark, root, name, spec)
 
 
 def distinct_rows(df: DataFrame, spec: Table) -> DataFrame:
@@ -118,7 +131,7 @@ class Tables:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = scan_typed(self.spark, self.root, name)
+            self._raw[name] = read_typed(self.spark, self.root, name)
         return self._raw[name]
 
     def get(self, name: str) -> DataFrame:
