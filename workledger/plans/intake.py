@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from workledger.model import ALLOCATION, PLANNED_ACTIVITY
 from workledger.operators import rules
 from workledger.operators.loading import assign_surrogate_ids
+from workledger.operators.parsing import typed_rows
 from workledger.plans import reports
 from workledger.plans.maintenance import (
     PLACEHOLDER_EMPLOYEE,
@@ -243,6 +244,20 @@ def append_allocations(t: Tables, stored: DataFrame, batch: DataFrame, out: str,
     return judged.select("allocation_id", "accepted", "reason")
 
 
+def load_text_allocations(rows: DataFrame, out: str) -> DataFrame:
+    """Write allocations delivered as text: good rows as a typed table, the others as text with a reason for each bad field.
+
+    Returns the id of each row, its bad fields in column order and its hours as loaded.
+    """
+    judged = write_table(typed_rows(rows, ALLOCATION), f"{out}/judged.parquet")
+    good = F.size("reasons") == 0
+    write_table(judged.where(good).select("typed.*"), table_folder(out, "allocation"), ALLOCATION)
+    write_table(judged.where(~good).drop("typed"), f"{out}/quarantine.parquet")
+    return judged.select(
+        "typed.allocation_id", F.when(~good, F.array_join("reasons.column_name", ",")).alias("bad_fields"),
+        F.when(good, F.col("typed.allocated_hours")).alias("allocated_hours"))
+
+
 def run_allocation_intake(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     stored, batch = split_by_entry(t)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -377,9 +377,10 @@ class CostLedger:
     the current version unchanged, also after the folder is opened anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame, DataFrame], DataFrame] = merge_totals):
         self.spark = spark
         self.folder = folder
+        self.combine = combine
         self.path, self.batches = self._newest()
 
     def _newest(self) -> tuple[str | None, list[str]]:
@@ -405,7 +406,7 @@ class CostLedger:
     def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
         if batch_id in self.batches:
             return self.current()
-        merged = merge_totals(self.current(), batch) if self.batches else batch
+        merged = self.combine(self.current(), batch) if self.batches else batch
         self._write(merged, self.batches + [batch_id])
         return self.current()
 
