@@ -185,6 +185,19 @@ def test_mix_meets_targets(spark, no_docs):
     assert mixing.mix_plan(no_docs).collect() == [] and mixing.mixed(no_docs).collect() == []
 
 
+def test_one_long_document_does_not_throw_its_source_off(spark):
+    made = [(i, "w " * (3000 if i < 2 else i % 40 + 1), None, "ab"[i % 2]) for i in range(160)]
+    for r in mixing.mix_plan(spark.createDataFrame(made, "doc_id long, text string, lang string, source string")).groupBy(
+            "source", "target").agg({"taken": "sum"}).collect():
+        assert abs(r["sum(taken)"] / r.target - 1) < 0.02
+
+
+def test_numerals_alone_have_no_language(spark):
+    model = language_id.train_field([("one two three", "en"), ("eins zwei drei", "de")] * 5)
+    labels = language_id._label(["½ ① Ⅷ", "1 2", "", None, "½ one"], model)
+    assert [x["lang"] for x in labels] == ["und"] * 4 + ["en"]
+
+
 def test_mix_of_odd_documents(docs):
     assert mixing.mixed(docs).columns == docs.columns
     assert sum(r.rows for r in mixing.mix_plan(docs).collect()) == docs.count()

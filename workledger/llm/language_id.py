@@ -200,7 +200,8 @@ def learn_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 
 def _label(texts: list[str | None], model: ChainField) -> list[dict]:
-    words = [[*words_of(text), LINE_END] if text else [LINE_END] for text in texts]
+    # Numerals such as one half or a Roman eight are word characters, but no letters.
+    words = [[*words_of(text), LINE_END] if text and any(map(str.isalpha, text)) else [LINE_END] for text in texts]
     places = model.places([w for doc in words for w in doc])
     doc_of = np.repeat(np.arange(len(texts)), [len(doc) for doc in words])
     chances = model.word_probabilities(places)

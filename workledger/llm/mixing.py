@@ -9,8 +9,14 @@ at random from one document to the other, with the words of both kept in sum
 and each one's expectation unchanged, until one of the two probabilities is 0
 or 1. The document left over meets the next one. Blocks of documents are
 settled in parallel, each passes one leftover up, and leftovers are paired in
-the same way until a source has a single one. A source's total thereby misses
-its target by less than one document.
+the same way until a source has a single one, which alone is rounded by chance.
+
+A long document could thereby throw a small source far off its target. Documents
+that hold a noticeable part of their source are therefore settled first, from the
+longest on, and what each takes too much or too little is spread over all shorter
+ones by raising or lowering their rate. Chance decides only between numbers of
+copies that the shorter ones can make up for. A source's total then misses its target by
+about one short document.
 """
 
 from __future__ import annotations
@@ -23,6 +29,8 @@ from pyspark.sql import functions as F
 from workledger.llm.storage import read_table, stored
 
 BLOCK_DOCS = 64
+#: A document is long if it has at least this part of its source's words. A source has at most as many as the inverse.
+LONG_SHARE = 1 / 2000
 
 
 def word_count(text: Column) -> Column:
@@ -104,6 +112,35 @@ def _round_parts(docs: DataFrame, seed: int) -> DataFrame:
     return last
 
 
+def _settle_long(rated: DataFrame, max_repeats: float, seed: int) -> DataFrame:
+    """One row for each source with long documents: the ``taken`` copies of these, and the ``rate`` left for the others."""
+    longest_first = F.reverse(F.array_sort(F.collect_list(F.struct("words", "place"))))
+    long = rated.where((F.col("words") > 0) & (F.col("words") >= F.col("source.source_size") * LONG_SHARE))
+    start = F.struct(F.col("source.target").cast("double").alias("target"), F.col("source.source_size").cast("double").alias("words"),
+                     F.transform(F.slice("docs", 1, 0), lambda doc: F.struct(doc.words.alias("words"), doc.place.alias("place"),
+                                                                           F.lit(0).cast("bigint").alias("whole"))).alias("taken"))
+
+    def rate(state: Column) -> Column:
+        # Rounded, so that a source taken three times in full stays at exactly three.
+        share = F.when(state.words > 0, state.target / state.words).otherwise(0.0)
+        return F.round(F.greatest(F.lit(0.0), F.least(F.lit(float(max_repeats)), share)), 9)
+
+    def settle(state: Column, doc: Column) -> Column:
+        def missed(copies: Column) -> Column:
+            """By how much the shorter documents can't make up for this number of copies."""
+            rest = state.target - copies * doc.words
+            return F.greatest(F.lit(0.0), -rest, rest - max_repeats * (state.words - doc.words))
+
+        low, high = F.floor(rate(state)), F.ceil(rate(state))
+        drawn = F.least(F.floor(rate(state) + _unit(F.lit(seed), F.lit("long"), doc.place)), high)
+        whole = F.when(missed(drawn) > missed(low + high - drawn), low + high - drawn).otherwise(drawn)
+        return F.struct((state.target - whole * doc.words).alias("target"), (state.words - doc.words).alias("words"),
+                        F.array_append(state.taken, F.struct(doc.words.alias("words"), doc.place.alias("place"), whole.alias("whole"))).alias("taken"))
+
+    settled = long.groupBy("source").agg(longest_first.alias("docs")).select("source", F.aggregate("docs", start, settle).alias("state"))
+    return stored(settled.select("source", "state.taken", rate(F.col("state")).alias("rate")), "mixing")
+
+
 def mix_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: float = 3, seed: int = 0,
              doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """How often the mix takes each document.
@@ -122,14 +159,23 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
     named = F.struct(F.col("source").alias("name"), "source_size", "target")
     rated = (
         items.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("rate", F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+        .select(named.alias("source"), F.struct("doc_id", "size", "rows").alias("place"),
+                (F.col("size") * F.col("rows")).cast("double").alias("words"))
+    )
+    settled = _settle_long(rated, max_repeats, seed)
+    rates = settled.select(F.col("source.name").alias("_name"), "rate", F.lit(True).alias("_left"))
+    left = F.when(F.col("_left"), F.col("rate")).otherwise(F.col("source.target") / F.col("source.source_size"))
+    short = (
+        rated.where((F.col("words") == 0) | (F.col("words") < F.col("source.source_size") * LONG_SHARE))
+        .join(rates, F.col("source.name").eqNullSafe(F.col("_name")), "left")
+        .withColumn("rate", F.when(F.col("words") > 0, left).otherwise(0.0))
         .withColumn("whole", F.floor("rate"))
-        .select(named.alias("source"), F.struct("doc_id", "size", "rows", "whole").alias("place"),
-                (F.col("size") * F.col("rows")).cast("double").alias("words"),
+        .select("source", F.col("place").withField("whole", F.col("whole")).alias("place"), "words",
                 (F.col("rate") - F.col("whole")).alias("part"))
     )
-    open_docs = rated.where("part > 0")
-    every = _round_parts(open_docs, seed).unionByName(rated.where("part = 0"))
+    long = settled.select("source", F.explode("taken").alias("doc")).select(
+        "source", F.col("doc.place").withField("whole", F.col("doc.whole")).alias("place"), "doc.words", F.lit(0.0).alias("part"))
+    every = _round_parts(short.where("part > 0"), seed).unionByName(short.where("part = 0")).unionByName(long)
     copies = (F.col("place.whole") + F.col("part")).cast("bigint")
     return every.select(
         "place.doc_id", F.col("source.name").alias("source"), "place.size", "source.source_size", "source.target",
