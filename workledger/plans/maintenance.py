@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from workledger.functions.decimals import round2
 from workledger.model import (
-    COURSE_LAYOUT_VERSION,
-    EMPLOYEE,
     EMPLOYEE_SALARY_HISTORY,
     PLANNED_ACTIVITY,
     TABLES,
