@@ -24,3 +24,21 @@ def judge_sequentially(stored, batch, periods, limit):
         for have in groups:
             have.add(inst)
     return rejected
+
+
+def judge_moves_sequentially(stored, updates, periods, limit):
+    """Apply updates one at a time where the instance limit allows it.
+
+    Arguments are as for :func:`judge_sequentially`. Returns the ids of rejected
+    updates and the table afterwards, as a dict from id to (employee, instance).
+    """
+    table = {alloc_id: (emp, inst) for alloc_id, emp, inst in stored}
+    rejected = set()
+    for alloc_id, emp, inst in sorted(updates):
+        for period in periods.get(inst, ()):
+            others = {i for other, (e, i) in table.items() if other != alloc_id and e == emp and period in periods.get(i, ())}
+            if len(others) + ((emp, inst) not in table.values()) > limit:
+                rejected.add(alloc_id)
+        if alloc_id not in rejected:
+            table[alloc_id] = (emp, inst)
+    return rejected, table

@@ -63,19 +63,15 @@ def test_merge_is_not_repeated_by_a_reopened_ledger(spark):
     assert maintenance.CostLedger(spark, folder).merge(totals, "second").collect() == once
 
 
-def test_saving_rows_unchanged_always_passes_within_the_limit_of_the_others(spark):
-    rows = [(i, 7, f"i{i}") for i in range(5)]
+def test_a_stored_group_at_its_limit_takes_no_more(spark):
+    rows = [(i, 7, f"i{i}") for i in range(4)]
     frame = spark.createDataFrame(rows, "allocation_id long, employee_id long, course_instance_id string")
     periods = spark.createDataFrame([(f"i{i}", 2025, "P1") for i in range(5)],
                                     "instance_id string, study_year int, study_period string")
-    for saved in (frame, frame.where("allocation_id = 2")):
-        others = frame.join(saved.select("allocation_id"), "allocation_id", "left_anti")
-        judged = rules.judge_instance_limit(others, saved, periods, 4, kept_pairs=saved)
-        assert judged.where("not accepted").count() == 0
     moved = spark.createDataFrame([(9, 7, "i4")], frame.schema)
-    judged = rules.judge_instance_limit(frame.where("allocation_id < 4"), moved, periods, 4)
+    judged = rules.judge_instance_limit(frame, moved, periods, 4)
     assert judged.where("not accepted").count() == len(judge_sequentially(
-        rows[:4], [(9, 7, "i4")], {f"i{i}": [(2025, "P1")] for i in range(5)}, 4)) == 1
+        rows, [(9, 7, "i4")], {f"i{i}": [(2025, "P1")] for i in range(5)}, 4)) == 1
 
 
 def test_a_skipped_person_blocks_nobody(spark):

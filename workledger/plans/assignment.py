@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from workledger.model import ALLOCATION
 from workledger.operators.expand import expand_by_reference
-from workledger.operators.loading import assign_surrogate_ids
+from workledger.operators.loading import assign_surrogate_ids, first_wins
+from workledger.operators.moves import judge_moves
 from workledger.plans import reports
 from workledger.plans.maintenance import PLACEHOLDER_EMPLOYEE, table_folder, write_table
 from workledger.session import checkpointed, new_output_dir
@@ -121,10 +122,51 @@ def run_assign_unassigned_work(spark: SparkSession, root: str) -> DataFrame:
     """Hand the placeholder's allocations to staff and store the allocations with their new employees and rates."""
     t, out = Tables(spark, root), new_output_dir(spark, "assign_unassigned_work")
     outcome = write_table(assigned_work(t), f"{out}/outcome.parquet")
-    new = outcome.where("employee_id is not null").select(
-        "allocation_id", F.struct("employee_id", "salary_version_id").alias("new"))
+    store_new_staff(t, out, outcome.where("employee_id is not null"))
+    return outcome
+
+
+def handed_up(t: Tables) -> DataFrame:
+    """Hand work beyond the instance limit to the supervisors of those who hold it.
+
+    In each period an employee keeps the instances that came first, up to the
+    limit; all rows of the others go to the supervisor at the supervisor's current
+    rate, one after the other, as far as the limit leaves room there. A row stays where
+    the supervisor is unknown, has no salary, or has that activity of the instance already.
+
+    Returns ``(allocation_id, from_employee_id, employee_id, salary_version_id,
+    accepted)`` for each row that a supervisor was asked to take.
+    """
+    limit, periods = reports.effective_limit(t), reports.instance_periods(t)
+    rows = t.columns("allocation", "allocation_id", "employee_id", *TASK).where(F.col("employee_id") != PLACEHOLDER_EMPLOYEE)
+    holding = rows.groupBy("employee_id", "course_instance_id").agg(F.min("allocation_id").alias("first")).join(
+        periods.withColumnRenamed("instance_id", "course_instance_id"), "course_instance_id")
+    place = F.row_number().over(Window.partitionBy("employee_id", *PERIOD).orderBy("first"))
+    within = holding.withColumn("place", place).where(F.col("place") <= F.lit(limit)).select("employee_id", "course_instance_id", *PERIOD)
+    beyond = holding.join(within, within.columns, "left_anti").select("employee_id", "course_instance_id").distinct()
+    rates = reports.current_salary(t).select(F.col("employee_id").alias("supervisor_id"), "salary_version_id")
+    supervisors = t.columns("employee", "employee_id", "supervisor_id").where(
+        (F.col("supervisor_id") != F.col("employee_id")) & (F.col("supervisor_id") != PLACEHOLDER_EMPLOYEE)).join(rates, "supervisor_id")
+    asked = rows.join(beyond, ["employee_id", "course_instance_id"], "left_semi").join(supervisors, "employee_id").select(
+        "allocation_id", F.col("employee_id").alias("from_employee_id"), F.col("supervisor_id").alias("employee_id"), *TASK, "salary_version_id")
+    asked = checkpointed(first_wins(asked, ["employee_id", *TASK], ["allocation_id"]).join(
+        rows.select("employee_id", *TASK), ["employee_id", *TASK], "left_anti"))
+    fits = judge_moves(t.allocation, asked, periods, limit).groupBy("allocation_id").agg(F.bool_and("accepted").alias("accepted"))
+    return asked.join(fits, "allocation_id").select("allocation_id", "from_employee_id", "employee_id", "salary_version_id", "accepted")
+
+
+def store_new_staff(t: Tables, out: str, given: DataFrame) -> None:
+    """Write the allocations to ``out`` with the employees and salary versions of ``given``."""
+    new = given.select("allocation_id", F.struct("employee_id", "salary_version_id").alias("new"))
     changed = {c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c))
                for c in ("employee_id", "salary_version_id")}
     write_table(t.allocation.join(new, "allocation_id", "left").withColumns(changed).select(*ALLOCATION.column_names),
                 table_folder(out, "allocation"), ALLOCATION)
+
+
+def run_overload_relief(spark: SparkSession, root: str) -> DataFrame:
+    """Hand work beyond the instance limit to supervisors and store the allocations with those that found room."""
+    t, out = Tables(spark, root), new_output_dir(spark, "overload_relief")
+    outcome = write_table(handed_up(t), f"{out}/outcome.parquet")
+    store_new_staff(t, out, outcome.where("accepted"))
     return outcome

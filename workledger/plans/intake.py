@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from workledger.model import ALLOCATION, PLANNED_ACTIVITY
 from workledger.operators import rules
 from workledger.operators.loading import assign_surrogate_ids
+from workledger.operators.moves import judge_moves
 from workledger.operators.parsing import typed_rows
 from workledger.plans import reports
 from workledger.plans.maintenance import (
@@ -71,23 +72,12 @@ def reassignment(t: Tables, from_employee: int = PLACEHOLDER_EMPLOYEE, year: int
 def rule_allocation_limit_update(t: Tables, updates: DataFrame | None = None) -> DataFrame:
     """Updated allocations rejected by the instance limit.
 
-    The updated rows leave the stored table and come back as a batch in
-    ``allocation_id`` order, so a moved row never counts against itself.
-    A row that keeps its employee and instance still holds that instance.
+    Updates are judged in ``allocation_id`` order. One that is rejected stays
+    with its employee and instance, and takes a place there for later ones.
     """
-    updates = reassignment(t) if updates is None else updates
-    before = t.allocation.select("allocation_id",
-                                 F.col("employee_id").alias("_old_employee"),
-                                 F.col("course_instance_id").alias("_old_instance"))
-    stored = t.allocation.join(updates.select("allocation_id"), "allocation_id", "left_anti")
-    kept = (updates.join(before, "allocation_id")
-            .where((F.col("_old_employee") == F.col("employee_id"))
-                   & (F.col("_old_instance") == F.col("course_instance_id")))
-            .select("allocation_id", "employee_id", "course_instance_id"))
     limit = reports.effective_limit(t)
-    judged = rules.judge_instance_limit(stored, updates, reports.instance_periods(t), limit,
-                                        kept_pairs=kept)
-    return rules.first_rejection(judged, limit)
+    updates = reassignment(t) if updates is None else updates
+    return rules.first_rejection(judge_moves(t.allocation, updates, reports.instance_periods(t), limit), limit)
 
 
 def _flag(df: DataFrame, keys: DataFrame, on: list[str] | tuple, flag: str) -> DataFrame:
