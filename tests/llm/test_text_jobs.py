@@ -288,6 +288,27 @@ def test_quality_separates_junk(spark, docs, no_docs):
     assert quality.sound_documents(no_docs).collect() == []
 
 
+def test_a_bad_labeller_loses_its_weight():
+    # Made-up votes: the first labeller calls every third text poor at random, the others find the poor ones together.
+    draw, seen, truth = random.Random(1), {}, {}
+    for i in range(5000):
+        poor = i % 8 == 0
+        others = "".join("p" if poor and draw.random() < 0.6 else "-" if draw.random() < 0.6 else "s" for _ in range(6))
+        pattern = ("p" if draw.random() < 0.33 else "s") + others
+        seen[pattern] = seen.get(pattern, 0) + 1
+        truth[pattern] = truth.get(pattern, 0) + poor
+    patterns, counts = list(seen), list(seen.values())
+    model = quality.estimate_labellers(patterns, counts)
+    weight = np.log(model.detections / model.false_alarms)
+    assert weight[0] < 1 < 2 < weight[1:].min()
+
+    def right(judge):
+        kept = judge.sound_odds(patterns) >= 0.5
+        return sum(n - truth[p] if k else truth[p] for p, n, k in zip(patterns, counts, kept)) / 5000
+
+    assert right(model) > 0.98 and right(model) > right(quality.BELIEF) + 0.01
+
+
 def test_models_learn_from_documents_without_ids(spark):
     made = [(None, prose(i), "en") for i in range(400)] + [(None, prose(0), "en")] * 600 + [(i, " ", "en") for i in range(900)]
     docs = spark.createDataFrame(made, "doc_id long, text string, lang string")

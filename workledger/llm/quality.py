@@ -3,8 +3,8 @@
 Several simple labellers look at a text (symbols, capitals, repeated words,
 ...) and vote ``poor``, ``sound`` or abstain. None is right alone, and they
 overlap. Expectation-maximisation over the vote patterns of all documents
-estimates how often each labeller is right, and from that the probability that
-a text with a given pattern of votes is sound. These
+estimates how often each labeller calls sound and poor texts poor, and from that the
+probability that a text with a given pattern of votes is sound. These
 probabilities then train a linear scorer on hashed features (byte trigrams and
 ranges of the labellers' measures), which scores every document.
 """
@@ -18,20 +18,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from workledger.llm.storage import hashed_sample, read_table
 
 SYMBOLS = b"#$%&*+<=>@[\\]^_`{|}~"
 UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
-#: From which value of its measure a labeller votes poor, and up to which it votes sound (None: never).
+#: From which value of its measure a labeller votes poor, and up to which it votes sound.
 LABELLERS = {
-    "symbols": (0.03, None),            # symbols per byte
-    "capitals": (0.4, None),            # capitals among the ASCII letters
-    "repeated_words": (0.2, None),      # words that equal the one before
-    "few_distinct_words": (0.6, None),  # 1 - distinct words / words, within windows of WINDOW_WORDS words
-    "repeated_lines": (0.4, None),      # lines that stood before in the text
-    "exclamations": (0.2, None),        # exclamation marks per word
+    "symbols": (0.03, 0.01),            # symbols per byte
+    "capitals": (0.4, 0.15),            # capitals among the ASCII letters
+    "repeated_words": (0.2, 0.05),      # words that equal the one before
+    "few_distinct_words": (0.6, 0.4),   # 1 - distinct words / words, within windows of WINDOW_WORDS words
+    "repeated_lines": (0.4, 0.1),       # lines that stood before in the text
+    "exclamations": (0.2, 0.05),        # exclamation marks per word
     "symbol_words": (0.2, 0.02),        # words that end with a symbol
 }
 POOR, SOUND, ABSTAIN = "p", "s", "-"
@@ -40,6 +40,7 @@ BLANKS = " \t\n\r\x0b\f"
 HASH_BITS = 12
 WINDOW_WORDS = 500
 CHUNK_BYTES = 1 << 22
+FEATURE = np.dtype([("place", "<u2"), ("value", "<f4")])
 
 
 def measures(text: bytes) -> list[float]:
@@ -60,7 +61,7 @@ def measures(text: bytes) -> list[float]:
 
 
 def votes(values: list[float]) -> str:
-    return "".join(POOR if v >= poor else SOUND if sound is not None and v <= sound else ABSTAIN
+    return "".join(POOR if v >= poor else SOUND if v <= sound else ABSTAIN
                    for v, (poor, sound) in zip(values, LABELLERS.values()))
 
 
@@ -79,35 +80,49 @@ def range_places(values: list[float]) -> np.ndarray:
 
 @dataclass
 class VoteModel:
-    """How often each labeller is right when it votes. Without votes either class is as likely."""
+    """The share of sound texts, and how often each labeller that votes calls sound and poor texts poor."""
 
-    accuracy: np.ndarray
+    sound_share: float
+    false_alarms: np.ndarray
+    detections: np.ndarray
 
     def sound_odds(self, patterns: list[str]) -> np.ndarray:
         """The probability that a text with each of the vote ``patterns`` is sound."""
-        return 1 / (1 + np.exp(-signs(patterns) @ np.log(self.accuracy / (1 - self.accuracy))))
+        poor, sound = cast(patterns)
+        logit = (np.log(self.sound_share / (1 - self.sound_share)) + poor @ np.log(self.false_alarms / self.detections)
+                 + sound @ np.log((1 - self.false_alarms) / (1 - self.detections)))
+        return 1 / (1 + np.exp(-logit))
 
 
-def signs(patterns: list[str]) -> np.ndarray:
-    """1 for each vote for sound, -1 for poor, 0 for an abstention."""
-    return np.array([[(v == SOUND) - (v == POOR) for v in p] for p in patterns], dtype=float)
+#: What is believed before any vote is seen: nearly no sound text is called poor, and half of the poor ones are.
+BELIEF = VoteModel(0.5, np.full(len(LABELLERS), 0.05), np.full(len(LABELLERS), 0.5))
+#: What this belief weighs, as a share of a labeller's votes.
+BELIEF_WEIGHT = 0.2
 
 
-def estimate_labellers(patterns: list[str], counts: list[int], rounds: int = 50) -> VoteModel:
+def cast(patterns: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Which labellers vote poor, and which sound, in each pattern."""
+    letters = np.array([list(p) for p in patterns])
+    return (letters == POOR).astype(float), (letters == SOUND).astype(float)
+
+
+def estimate_labellers(patterns: list[str], counts: list[int], rounds: int = 100) -> VoteModel:
     """Expectation-maximisation from the vote patterns and the number of documents with each.
 
-    Whether a labeller votes is taken to say nothing by itself; given that it
-    does, it is right with its own accuracy. Each labeller is believed from the
-    start to be right nine times in ten, and this belief weighs as much as its
-    votes: no labeller can then outvote two others, however often it votes.
+    Whether a labeller votes is taken to say nothing by itself. Texts that several
+    labellers call poor together show what poor texts are like; a labeller that
+    calls texts poor which the others call sound loses its weight.
     """
-    n, cast = np.array(counts, dtype=float), signs(patterns)
-    cast_by = n @ np.abs(cast) + 1
-    model = VoteModel(np.full(len(LABELLERS), 0.9))
+    n, (poor, sound) = np.array(counts, dtype=float), cast(patterns)
+    weight = BELIEF_WEIGHT * (n @ (poor + sound)) + 1
+    model = BELIEF
     for _ in range(rounds):
-        sound = model.sound_odds(patterns)[:, None]
-        right = n @ np.where(cast > 0, sound, np.where(cast < 0, 1 - sound, 0))
-        model = VoteModel((right + 0.9 * cast_by) / (2 * cast_by))
+        is_sound = n * model.sound_odds(patterns)
+        is_poor = n - is_sound
+        alarms = (is_sound @ poor + weight * BELIEF.false_alarms) / (is_sound @ (poor + sound) + weight)
+        found = (is_poor @ poor + weight * BELIEF.detections) / (is_poor @ (poor + sound) + weight)
+        # A vote for poor never speaks for a sound text.
+        model = VoteModel((is_sound.sum() + 1) / (n.sum() + 2), alarms, np.maximum(found, alarms))
     return model
 
 
@@ -129,23 +144,39 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(logit, -500, 500))))
 
 
-def train_scorer(texts: list[bytes], sound: np.ndarray, steps: int = 300) -> Scorer:
-    """Logistic regression to the probabilities ``sound`` by gradient steps with momentum."""
+def features(text: bytes) -> bytes:
+    """The places and values of a text's features, as packed ``FEATURE`` records; their number is bounded."""
+    counts = np.zeros(1 << HASH_BITS, dtype=np.int64)
+    for start in range(0, max(len(text) - 2, 0), CHUNK_BYTES):
+        counts += np.bincount(trigrams(text[start:start + CHUNK_BYTES + 2]), minlength=1 << HASH_BITS)
+    grams, ranges = np.flatnonzero(counts), range_places(measures(text))
+    found = np.ones(len(grams) + len(ranges), dtype=FEATURE)
+    found["place"] = np.concatenate([grams, ranges])
+    found["value"][:len(grams)] = counts[grams] / max(len(text) - 2, 1)
+    return found.tobytes()
+
+
+def train_scorer(examples: list[bytes], sound: np.ndarray, steps: int = 300) -> Scorer:
+    """Logistic regression from ``features`` to the probabilities ``sound`` by gradient steps with momentum."""
     width = (1 << HASH_BITS) + 10 * len(LABELLERS)
-    x = np.zeros((len(texts), width), dtype=np.float32)
-    for row, text in zip(x, texts):
-        if len(text) > 2:
-            row[:1 << HASH_BITS] = np.bincount(trigrams(text), minlength=1 << HASH_BITS) / (len(text) - 2)
-        row[range_places(measures(text))] = 1
+    x = np.zeros((len(examples), width), dtype=np.float32)
+    for row, example in zip(x, examples):
+        found = np.frombuffer(example, dtype=FEATURE)
+        row[found["place"]] = found["value"]
     weights, bias, speed, bias_speed = np.zeros(width, np.float32), 0.0, np.zeros(width, np.float32), 0.0
     for _ in range(steps):
         miss = sound - 1 / (1 + np.exp(-(x @ weights + bias)))
-        speed = 0.9 * speed + (miss.astype(np.float32) @ x) / len(texts) - 1e-4 * weights
+        speed = 0.9 * speed + (miss.astype(np.float32) @ x) / len(examples) - 1e-4 * weights
         bias_speed = 0.9 * bias_speed + miss.mean()
         weights, bias = weights + 0.5 * speed, bias + 0.5 * bias_speed
     return Scorer(weights, float(bias))
 
 
+@F.arrow_udf(BinaryType())
+def _features(texts: pa.Array) -> pa.Array:
+    return pa.array([features(x.as_py()) for x in texts.cast(pa.large_binary())], pa.binary())
+
+
 @F.arrow_udf(StringType())
 def _vote_pattern(texts: pa.Array) -> pa.Array:
     return pa.array([votes(measures(t)) if t and t.strip() else None
@@ -155,8 +186,9 @@ def _vote_pattern(texts: pa.Array) -> pa.Array:
 def fit_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", train_docs: int = 3000) -> Scorer | None:
     """The scorer for ``docs``, or None if no text has a word.
 
-    The labellers' accuracies come from the votes on all documents. The scorer is
-    trained on at most ``train_docs`` of those with a word, chosen by a hash of id and text.
+    What each labeller's votes are worth comes from the votes on all documents. The
+    scorer is trained on at most ``train_docs`` of those with a word, chosen by a hash of
+    id and text; only their features reach Spark's driver, not their texts.
     """
     seen = docs.select(_vote_pattern(text).alias("votes")).where("votes is not null").groupBy("votes").count().collect()
     if not seen:
@@ -165,8 +197,8 @@ def fit_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tra
     model = estimate_labellers(list(patterns), list(counts))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sample = hashed_sample(rows.where(F.ltrim("text", F.lit(BLANKS)) != ""), train_docs)
-    texts = [r.text.encode() for r in sample.select("text").collect()]
-    return train_scorer(texts, model.sound_odds([votes(measures(t)) for t in texts]))
+    examples = sample.repartition("text").select(_vote_pattern("text").alias("votes"), _features("text").alias("found")).collect()
+    return train_scorer([bytes(e.found) for e in examples], model.sound_odds([e.votes for e in examples]))
 
 
 def with_quality(docs: DataFrame, scorer: Scorer | None, text: str = "text", into: str = "quality") -> DataFrame:
