@@ -10,8 +10,9 @@ on two of ``d + 2`` equal blocks of bits, so equal values are brought
 together for every choice of two blocks. Within such a bucket each
 fingerprint's distances to a fixed set of reference fingerprints (pivots) are
 tabulated once; by the triangle inequality a pair whose distances to some
-pivot differ by more than ``max_bits`` cannot link and is discarded, and the
-remaining pairs are verified bit by bit.
+pivot differ by more than ``max_bits`` cannot link. Sorted by the distance to the
+first pivot, only pairs within that reach are formed; the other pivots discard
+most of them, and the rest are verified bit by bit.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``(a, b)`` that join all of the distinct values ``fp`` within ``max_bits`` bits.
 
     Not every close pair is listed: a bucket gives each of its values a link
-    to the smallest one that it reaches there, which connects the same values.
+    to the first one that it reaches there, which connects the same values.
     """
     blocks = max_bits + 2
     edges = [64 * i // blocks for i in range(blocks + 1)]
@@ -86,19 +87,22 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         for frame in whole_groups(frames):
             group, values = frame["meeting"].to_numpy(), frame["fp"].to_numpy().view(np.uint64)
             table = np.bitwise_count(values[:, None] ^ PIVOTS).astype(np.int8)
-            left, right = [], []
+            order = np.lexsort((table[:, 0], group))
+            group, values, table = group[order], values[order], table[order]
+            reach, left, right = table[:, 0], [], []
             at, step = np.arange(len(group) - 1), 1
-            while len(at := at[at + step < len(group)]) and len(at := at[group[at] == group[at + step]]):
+            # By distance to the first pivot, everything that can link to a value follows it without a gap.
+            while len(at := at[at + step < len(group)]) and len(
+                    at := at[(group[at] == group[at + step]) & (reach[at + step] - reach[at] <= max_bits)]):
                 pairs = at
-                for pivot in range(len(PIVOTS)):
-                    column = table[:, pivot]
+                for column in table.T[1:]:
                     pairs = pairs[np.abs(column[pairs] - column[pairs + step]) <= max_bits]
                 pairs = pairs[np.bitwise_count(values[pairs] ^ values[pairs + step]) <= max_bits]
                 left.append(pairs)
                 right.append(pairs + step)
                 step += 1
             if left and len(a := np.concatenate(left)):
-                fp, root = frame["fp"].to_numpy(), local_roots(len(frame), a, np.concatenate(right))
+                fp, root = values.view(np.int64), local_roots(len(frame), a, np.concatenate(right))
                 moved = np.flatnonzero(root != np.arange(len(root)))
                 yield pd.DataFrame({"a": fp[moved], "b": fp[root[moved]]})
 
