@@ -5,7 +5,7 @@ import io
 
 from tests.conftest import data_dir
 from workledger.operators import constraints
-from workledger.plans import intake, reports, views
+from workledger.plans import assignment, intake, reports, views
 from workledger.sources.tables import Tables
 
 
@@ -54,3 +54,11 @@ def test_formula_hours_expand_without_a_join(spark):
     plan = _plan(views.derived_hours(t))
     assert "Generate" in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_free_staff_of_all_spans_are_not_broadcast(spark):
+    staff = spark.createDataFrame([(1,), (2,)], "employee_id bigint")
+    spans = spark.createDataFrame([([1, 2],), ([2],)], "span array<int>")
+    free = assignment.free_staff(staff, spans, spark.createDataFrame([(1, [2])], "employee_id bigint, span array<int>"))
+    assert sorted(map(tuple, free.collect())) == [(1, [1, 2]), (2, [1, 2]), (2, [2])]
+    assert "SortMergeJoin" in _plan(free) and "BroadcastHashJoin" not in _plan(free)

@@ -51,7 +51,17 @@ def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
     """``rows`` with their ``place`` within their ``span``, from 0, and the span's ``size``."""
     rows = assign_surrogate_ids(rows, ["span", *order], "number")
     spans = rows.groupBy("span").agg(F.min("number").alias("first"), F.count("*").alias("size"))
-    return rows.join(spans, "span").withColumn("place", F.col("number") - F.col("first")).drop("number", "first")
+    return rows.join(F.broadcast(spans), "span").withColumn("place", F.col("number") - F.col("first")).drop("number", "first")
+
+
+def free_staff(staff: DataFrame, spans: DataFrame, full: DataFrame) -> DataFrame:
+    """``(employee_id, span)`` for all staff and ``spans``, without those in ``full``.
+
+    Spark takes these rows for as few as the staff, so joins on them ask for a sort-merge
+    join; otherwise all of them could be broadcast.
+    """
+    return expand_by_reference(staff.select("employee_id"), spans, "of").select("employee_id", "of.span").join(
+        full.hint("merge"), ["employee_id", "span"], "left_anti")
 
 
 def to_free_staff(bundles: DataFrame, staff: DataFrame, held: DataFrame, periods: DataFrame,
@@ -65,17 +75,15 @@ def to_free_staff(bundles: DataFrame, staff: DataFrame, held: DataFrame, periods
     spans = bundles.select("span").distinct()
     full = _load(held, periods).where(F.col("n") >= limit).join(
         spans.select("span", F.explode("span").alias("p")).select("span", "p.*"), PERIOD).select("employee_id", "span")
-    free = expand_by_reference(staff.select("employee_id"), spans, "of").select("employee_id", "of.span").join(
-        full, ["employee_id", "span"], "left_anti")
-    free = _numbered(free, ["employee_id"])
+    free = _numbered(free_staff(staff, spans, full), ["employee_id"])
     pairs = held.select("employee_id", "course_instance_id").distinct()
     known = pairs.groupBy("course_instance_id").agg(F.count("*").alias("holders"))
     asking = _numbered(bundles, ["course_instance_id", "rank"]).drop("size").join(
-        free.select("span", "size").distinct(), "span").join(known, "course_instance_id", "left")
+        F.broadcast(free.select("span", "size").distinct()), "span").join(known, "course_instance_id", "left")
     last = F.least(F.coalesce("holders", F.lit(0)), F.col("size") - 1)
     asked = asking.withColumn("step", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).withColumn(
         "place", (F.col("place") + F.col("step")) % F.col("size"))
-    found = asked.join(free.select("span", "place", "employee_id"), ["span", "place"]).join(
+    found = asked.join(free.select("span", "place", "employee_id").hint("merge"), ["span", "place"]).join(
         pairs, ["employee_id", "course_instance_id"], "left_anti").groupBy("course_instance_id", "rank", "span").agg(
         F.min_by("employee_id", "step").alias("employee_id"))
     wish = F.struct("course_instance_id", "rank")
