@@ -5,7 +5,7 @@ import io
 
 from tests.conftest import data_dir
 from workledger.operators import constraints
-from workledger.plans import assignment, intake, reports, views
+from workledger.plans import assignment, intake, reports, totals, views
 from workledger.sources.tables import Tables
 
 
@@ -62,3 +62,10 @@ def test_free_staff_of_all_spans_are_not_broadcast(spark):
     free = assignment.free_staff(staff, spans, spark.createDataFrame([(1, [2])], "employee_id bigint, span array<int>"))
     assert sorted(map(tuple, free.collect())) == [(1, [1, 2]), (2, [1, 2]), (2, [2])]
     assert "SortMergeJoin" in _plan(free) and "BroadcastHashJoin" not in _plan(free)
+
+
+def test_totals_and_their_row_counts_come_from_one_scan(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    for name, table in (("course_instance_cost", "allocation"), ("department_cost_by_period", "allocation"),
+                        ("course_instance_total_hours", "planned_activity")):
+        assert _plan(totals.counted_totals(t, name)).count(f"/{table}.parquet") == 1
