@@ -4,7 +4,7 @@ import contextlib
 import io
 
 from tests.conftest import data_dir
-from workledger.operators import constraints
+from workledger.operators import constraints, references
 from workledger.plans import assignment, intake, reports, totals, views
 from workledger.sources.tables import Tables
 
@@ -69,3 +69,10 @@ def test_totals_and_their_row_counts_come_from_one_scan(spark):
     for name, table in (("course_instance_cost", "allocation"), ("department_cost_by_period", "allocation"),
                         ("course_instance_total_hours", "planned_activity")):
         assert _plan(totals.counted_totals(t, name)).count(f"/{table}.parquet") == 1
+
+
+def test_deleted_rows_leave_before_copies_are_removed(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    rows = references.without_rows(t, {"course_instance": t.course_instance})["allocation"]
+    plan = _plan(rows)
+    assert plan.index("HashAggregate") < plan.index("LeftAnti")

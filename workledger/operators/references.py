@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from workledger.model import TABLES, ForeignKey
 from workledger.session import checkpointed
-from workledger.sources.tables import Tables
+from workledger.sources.tables import Tables, distinct_rows
 
 INNER = {fk.parent for table in TABLES.values() for fk in table.foreign_keys if fk.parent}
 
@@ -83,7 +83,8 @@ def deletable(t: Tables, requested: dict[str, DataFrame]) -> dict[str, DataFrame
         key = TABLES[name].primary_key
         if name in going:
             return _matching(t.get(name), key, going[name], key, "left_anti")
-        return _without_parents(t.get(name), name, cascades, going)
+        # Only their references count, so repeated rows do no harm and no other column is read.
+        return _without_parents(t.raw(name), name, cascades, going)
 
     kept = {name: staying(name) for name in TABLES}
     first = True
@@ -96,7 +97,7 @@ def deletable(t: Tables, requested: dict[str, DataFrame]) -> dict[str, DataFrame
         for child, fk in [] if first else cascades:
             # Rows that would have gone only with a row that now stays.
             if fk.parent in kept:
-                own = going[child].where(~asked) if child in going else t.get(child) if child not in INNER else None
+                own = going[child].where(~asked) if child in going else t.raw(child) if child not in INNER else None
                 if own is not None:
                     back = _matching(own, fk.columns, kept[fk.parent], fk.parent_columns, "left_semi")
                     saved.setdefault(child, []).append(_without_parents(back, child, cascades, going))
@@ -125,7 +126,8 @@ def without_rows(t: Tables, going: dict[str, DataFrame]) -> dict[str, DataFrame]
         if name in going:
             rows = _matching(rows, table.primary_key, going[name], table.primary_key, "left_anti")
         elif any(child == name and fk.parent in going for child, fk in cascades):
-            rows = _without_parents(rows, name, cascades, going)
+            # What goes is left out before copies are looked for among the rest.
+            rows = distinct_rows(_without_parents(t.raw(name), name, cascades, going), table)
         for child, fk in _references(t, clearing=True):
             if child == name and fk.parent in going:
                 gone = going[fk.parent].select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)]).distinct()
