@@ -3,12 +3,25 @@
 import contextlib
 import io
 
+import pytest
+
 from tests.conftest import data_dir
+from tests.fixture import ROWS, fixture_tables
 from workledger.operators import constraints, references
 from workledger.plans import assignment, intake, reports, totals, views
 from workledger.sources.tables import Tables
 
 
+@pytest.fixture(scope="module")
+def university(spark, tmp_path_factory):
+    """The small university as stored tables."""
+    folder = str(tmp_path_factory.mktemp("university"))
+    t = fixture_tables(spark)
+    for name in ROWS:
+        t.raw(name).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return Tables(spark, folder)
+
+
 def _plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -64,15 +77,12 @@ def test_free_staff_of_all_spans_are_not_broadcast(spark):
     assert "SortMergeJoin" in _plan(free) and "BroadcastHashJoin" not in _plan(free)
 
 
-def test_totals_and_their_row_counts_come_from_one_scan(spark):
-    t = Tables(spark, data_dir("sf0.001"))
+def test_totals_and_their_row_counts_come_from_one_scan(university):
     for name, table in (("course_instance_cost", "allocation"), ("department_cost_by_period", "allocation"),
                         ("course_instance_total_hours", "planned_activity")):
-        assert _plan(totals.counted_totals(t, name)).count(f"/{table}.parquet") == 1
+        assert _plan(totals.counted_totals(university, name)).count(f"/{table}.parquet") == 1
 
 
-def test_deleted_rows_leave_before_copies_are_removed(spark):
-    t = Tables(spark, data_dir("sf0.001"))
-    rows = references.without_rows(t, {"course_instance": t.course_instance})["allocation"]
-    plan = _plan(rows)
+def test_deleted_rows_leave_before_copies_are_removed(university):
+    plan = _plan(references.without_rows(university, {"course_instance": university.course_instance})["allocation"])
     assert plan.index("HashAggregate") < plan.index("LeftAnti")
