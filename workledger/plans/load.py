@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workledger.model import LOAD_ORDER, TABLES, Table
@@ -36,7 +36,7 @@ from workledger.operators import rules
 from workledger.operators.loading import apply_defaults, without_clashes
 from workledger.plans import reports
 from workledger.plans.maintenance import plan_id_assignment, table_folder, write_table
-from workledger.session import checkpointed, new_output_dir
+from workledger.session import checkpointed, new_output_dir, sized
 from workledger.sources.tables import Tables, read_typed, scan_typed, tighten
 
 REASON = "reason"
@@ -51,36 +51,66 @@ def _row_checks(spec: Table) -> F.Column:
     return F.coalesce(*[F.when(failed, text) for failed, text in failures])
 
 
-def validate(spec: Table, rows: DataFrame, parents: dict[str, DataFrame], stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sharing(spec: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The primary keys of ``rows`` and ``stored`` that have the value of some key in common with another row."""
+    primary, both = list(spec.primary_key), rows.select(*spec.column_names).unionByName(stored)
+    sharing = both.groupBy(*primary).count().where("count > 1").select(*primary)
+    for key in spec.unique:
+        same = F.count("*").over(Window.partitionBy(*key))
+        sharing = sharing.unionByName(both.select(*{*primary, *key}).dropna(subset=list(key)).withColumn("_n", same).where(
+            "_n > 1").select(*primary))
+    return sized(sharing.dropna().distinct())
+
+
+def validate(spec: Table, rows: DataFrame, parents: dict[str, DataFrame], stored: DataFrame,
+             deferred: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that may join ``stored`` and those that may not, with a reason.
 
-    References to tables outside ``parents`` are not judged. ``rows`` may have
-    columns beyond those of the table, which are kept.
+    Rows may come repeatedly; those that are stored already are in neither part.
+    References to tables outside ``parents`` are not judged. The column ``deferred``
+    is judged and returned as NULL, with its values in ``_given``.
+
+    Only keys are shuffled to find rows without a parent and rows that share a key.
+    Such rows are few in most deliveries, and only they are compared whole.
     """
-    columns = rows.columns
-    rows = rows.withColumn(REASON, _row_checks(spec))
+    given = {c: c for c in spec.column_names}
+    if deferred:
+        given[deferred] = "_given"
+        rows = rows.withColumn("_given", F.col(deferred)).withColumn(deferred, F.lit(None).cast(spec.column(deferred).dtype))
+    columns, judged = rows.columns, rows.withColumn(REASON, _row_checks(spec))
     for fk in spec.foreign_keys:
-        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fk.columns])
-        text = f"{','.join(fk.columns)} has no parent"
+        of, text = list(fk.columns), f"{','.join(fk.columns)} has no parent"
         if fk.parent == "":
-            orphan = present & ~F.col(fk.columns[0]).isin(*fk.parent_values)
-            rows = rows.withColumn(REASON, F.coalesce(REASON, F.when(orphan, text)))
+            orphan = F.col(of[0]).isNotNull() & ~F.col(of[0]).isin(*fk.parent_values)
+            judged = judged.withColumn(REASON, F.coalesce(REASON, F.when(orphan, text)))
         elif fk.parent in parents:
-            keys = parents[fk.parent].select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)]).distinct()
-            rows = rows.join(keys.withColumn("_parent", F.lit(True)), list(fk.columns), "left").withColumn(
-                REASON, F.coalesce(REASON, F.when(present & F.col("_parent").isNull(), text))).drop("_parent")
+            keys = parents[fk.parent].select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, of)])
+            orphans = sized(rows.select(*of).dropna().distinct().join(keys, of, "left_anti"))
+            judged = judged.join(orphans.withColumn("_orphan", F.lit(True)), of, "left").withColumn(
+                REASON, F.coalesce(REASON, F.when(F.col("_orphan"), text))).drop("_orphan")
     if spec.name == "planned_activity":
         derived = parents["teaching_activity"].where("is_derived").select("activity_id", F.lit(True).alias("_derived"))
-        rows = rows.join(derived, "activity_id", "left").withColumn(
+        judged = judged.join(derived, "activity_id", "left").withColumn(
             REASON, F.coalesce(REASON, F.when(F.col("_derived"), "activity is derived"))).drop("_derived")
-    rows = checkpointed(rows.select(*columns, REASON))
-    sound, broken = rows.where(F.col(REASON).isNull()).drop(REASON), rows.where(F.col(REASON).isNotNull())
-    keys = [list(key) for key in (spec.primary_key, *spec.unique) if key]
-    if not keys:
-        return sound.join(stored, spec.column_names, "left_anti").select(*columns), broken
-    taken = checkpointed(without_clashes(stored, sound, keys))
+    if not spec.primary_key:
+        judged = checkpointed(judged.select(*columns, REASON).distinct().join(stored, columns, "left_anti").select(*columns, REASON))
+        return judged.where(F.col(REASON).isNull()).drop(REASON), judged.where(F.col(REASON).isNotNull())
+
+    primary = list(spec.primary_key)
+    sharing = _sharing(spec, rows, stored)
+    shares = F.coalesce("_shares", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in primary]))
+    judged = checkpointed(judged.join(sharing.withColumn("_shares", F.lit(True)), primary, "left").select(
+        *columns, REASON, shares.alias("_shares")))
+    alone = judged.where("not _shares").drop("_shares")
+    rivals = sized(stored.join(sharing, primary, "left_semi"))
+    known = reduce(lambda a, b: a & b, [F.col(f"r.{given[c]}").eqNullSafe(F.col(f"s.{c}")) for c in spec.column_names])
+    contested = sized(judged.where("_shares").drop("_shares").distinct().alias("r").join(rivals.alias("s"), known, "left_anti"))
+    sound = contested.where(F.col(REASON).isNull()).drop(REASON)
+    taken = checkpointed(without_clashes(rivals, sound, [primary, *map(list, spec.unique)]))
     clashes = sound.exceptAll(taken).withColumn(REASON, F.lit("a key is already loaded"))
-    return taken, broken.unionByName(clashes)
+    broken = F.col(REASON).isNotNull()
+    return (alone.where(~broken).drop(REASON).unionByName(taken),
+            alone.where(broken).unionByName(contested.where(broken)).unionByName(clashes))
 
 
 def _set_where_loaded(rows: DataFrame, column: str, loaded: DataFrame) -> DataFrame:
@@ -100,39 +130,34 @@ def load_delivery(spark: SparkSession, delivery: Tables, out: str, before: str |
     counts = {}
 
     def stored(name: str) -> DataFrame:
-        return read_typed(spark, before, name) if before else spark.createDataFrame([], TABLES[name].schema)
+        return read_typed(spark, before, name) if before else spark.createDataFrame([], TABLES[name].schema).where("false")
 
     def arriving(name: str) -> DataFrame:
-        spec = TABLES[name]
-        rows = apply_defaults(plan_id_assignment(delivery.replace(planned_activity=delivery.planned_activity.unionByName(
-            stored(name)))).join(stored(name), spec.column_names, "left_anti") if name == "planned_activity" else delivery.get(name), spec)
-        if before:
-            rows = rows.unionByName(spark.read.schema(spec.schema).parquet(f"{before}/waiting/{name}.parquet"))
-        # A delivery that comes twice brings rows that are stored: they are neither new nor in the way.
-        same = reduce(lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in spec.column_names])
-        return rows.distinct().alias("r").join(stored(name).alias("s"), same, "left_anti")
+        spec, rows = TABLES[name], delivery.raw(name)
+        if name == "planned_activity":
+            numbered = F.col("planned_activity_id").isNotNull()
+            plans = delivery.replace(planned_activity=rows.where(numbered).unionByName(rows.where(~numbered).distinct()))
+            rows = plan_id_assignment(plans, stored(name).agg(F.max("planned_activity_id")).first()[0] or 0)
+        rows = apply_defaults(rows, spec)
+        return rows.unionByName(spark.read.schema(spec.schema).parquet(f"{before}/waiting/{name}.parquet")) if before else rows
 
     def store(name: str, added: DataFrame, rejected: DataFrame) -> None:
         columns = TABLES[name].column_names
-        new = write_table(added.select(*columns), f"{out}/added/{name}.parquet")
         waiting = write_table(rejected.select(*columns, REASON), f"{out}/waiting/{name}.parquet")
-        loaded[name] = write_table(stored(name).unionByName(new), table_folder(out, name), TABLES[name],
+        loaded[name] = write_table(stored(name).unionByName(added.select(*columns)), table_folder(out, name), TABLES[name],
                                    earlier.tightened.get(name, ()))
-        counts[name] = (name, stored(name).count(), new.count(), waiting.count())
+        held = stored(name).count()
+        counts[name] = (name, held, loaded[name].count() - held, waiting.count())
 
     for name in LOAD_ORDER:
         spec = TABLES[name]
         if name == "department":
             # Written once its managers are known.
-            rows = arriving(name).withColumn("_given", F.col("manager_employee_id")).withColumn(
-                "manager_employee_id", F.lit(None).cast("bigint"))
-            departments, unfit = validate(spec, rows, loaded, stored(name))
+            departments, unfit = validate(spec, arriving(name), loaded, stored(name), "manager_employee_id")
             loaded[name] = stored(name).unionByName(departments.drop("_given"))
             continue
-        rows = arriving(name)
         if name == "employee":
-            rows = rows.withColumn("_given", F.col("supervisor_id")).withColumn("supervisor_id", F.lit(None).cast("bigint"))
-            added, rejected = validate(spec, rows, loaded, stored(name))
+            added, rejected = validate(spec, arriving(name), loaded, stored(name), "supervisor_id")
             colleagues = stored(name).select("employee_id").unionByName(added.select("employee_id"))
             store(name, _set_where_loaded(added, "supervisor_id", colleagues.select(F.col("employee_id").alias("_given"))),
                   rejected.withColumn("supervisor_id", F.col("_given")))
@@ -144,14 +169,15 @@ def load_delivery(spark: SparkSession, delivery: Tables, out: str, before: str |
                 managed = managed.where(~without)
             store("department", managed, unfit.withColumn("manager_employee_id", F.col("_given")))
             continue
-        added, rejected = validate(spec, rows, loaded, stored(name))
+        added, rejected = validate(spec, arriving(name), loaded, stored(name))
         if name == "allocation":
             t = delivery.replace(course_instance=loaded["course_instance"], allocation_rule=loaded["allocation_rule"])
             limit = reports.effective_limit(t)
             judged = rules.judge_instance_limit(stored(name), added, reports.instance_periods(t), limit)
-            over = checkpointed(rules.first_rejection(judged, limit).select("allocation_id", REASON))
-            rejected = rejected.unionByName(added.join(over, "allocation_id").select(*spec.column_names, REASON))
-            added = added.join(over, "allocation_id", "left_anti")
+            over = rules.first_rejection(judged, limit).select("allocation_id", REASON)
+            added = checkpointed(added.join(over, "allocation_id", "left").select(*spec.column_names, REASON))
+            rejected = rejected.unionByName(added.where(F.col(REASON).isNotNull()))
+            added = added.where(F.col(REASON).isNull()).drop(REASON)
         store(name, added, rejected)
 
     mandatory = [(table, column) for table, columns in earlier.tightened.items() for column in columns]
