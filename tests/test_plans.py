@@ -2,12 +2,14 @@
 
 import contextlib
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.fixture import ROWS, fixture_tables
-from workledger.operators import constraints, references
+from workledger.operators import constraints, references, rules
 from workledger.plans import assignment, intake, reports, totals, views
 from workledger.sources.tables import Tables
 
@@ -86,3 +88,18 @@ def test_totals_and_their_row_counts_come_from_one_scan(university):
 def test_deleted_rows_leave_before_copies_are_removed(university):
     plan = _plan(references.without_rows(university, {"course_instance": university.course_instance})["allocation"])
     assert plan.index("HashAggregate") < plan.index("LeftAnti")
+
+
+def test_rows_of_a_busy_employee_are_ranked_in_many_tasks(spark):
+    candidates = spark.range(4000).select(
+        (F.col("id") % 40).alias("employee_id"), F.lit(2025).alias("study_year"), F.lit("P1").alias("study_period"),
+        F.col("id").cast("string").alias("course_instance_id"), F.struct(F.lit(1).alias("new"), F.col("id").alias("first")).alias("_seat"))
+    held = spark.createDataFrame([], "employee_id bigint, study_year int, study_period string, _held_count bigint")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        places, _ = rules.find_places(candidates, held, 4, spark.createDataFrame([("7",)], "course_instance_id string"))
+        assert re.search(r"BroadcastHashJoin \[employee_id#\d+L\], .*LeftAnti", _plan(places))
+        assert places.count() == 160
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
