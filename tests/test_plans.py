@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.fixture import ROWS, fixture_tables
-from workledger.operators import constraints, references, rules
+from workledger.operators import constraints, moves, references, rules
 from workledger.plans import assignment, intake, reports, totals, views
 from workledger.sources.tables import Tables
 
@@ -103,3 +103,13 @@ def test_rows_of_a_busy_employee_are_ranked_in_many_tasks(spark):
         assert places.count() == 160
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_rows_that_no_move_touches_skip_the_join_with_verdicts(spark):
+    timeline = spark.createDataFrame(
+        [(None, False, 1, "a", 0, 1, 0, 0, False, 2025, "P1"), (1, False, 1, "b", 2, 0, 0, 0, True, 2025, "P1")],
+        "turn long, stays boolean, employee_id long, course_instance_id string, moment long, rows long, if_in int, "
+        "if_out int, asks boolean, study_year int, study_period string")
+    counted = moves._counted(timeline, spark.createDataFrame([], "turn long, accepted boolean"))
+    assert "Union" in _plan(counted)
+    assert [(r.turn, r.surely, r.perhaps) for r in counted.collect()] == [(1, 2, 2)]

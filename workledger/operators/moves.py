@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from workledger.operators.loading import assign_surrogate_ids
 from workledger.operators.rules import GROUP
-from workledger.session import checkpointed
+from workledger.session import checkpointed, sized
 
 PAIR = ["employee_id", "course_instance_id"]
 #: A span holds 2 to this power moments, of which every move has two.
@@ -51,7 +51,7 @@ def _timeline(stored: DataFrame, moves: DataFrame, periods: DataFrame) -> DataFr
         F.lit(None).cast("bigint").alias("turn"), F.lit(False).alias("stays"), *PAIR, F.lit(0).cast("bigint").alias("moment"),
         "rows", F.lit(0).alias("if_in"), F.lit(0).alias("if_out"), F.lit(False).alias("asks"))
     # Only employees that somebody moves to can run out of room.
-    return (events.unionByName(start).join(moves.select("employee_id").distinct(), "employee_id", "left_semi")
+    return (events.unionByName(start).join(sized(moves.select("employee_id").distinct()), "employee_id", "left_semi")
             .join(periods, F.col("course_instance_id") == F.col("instance_id")).drop("instance_id"))
 
 
@@ -63,7 +63,10 @@ def _counted(timeline: DataFrame, verdicts: DataFrame) -> DataFrame:
     accepted = F.col("accepted")
     sure = F.when(accepted, F.col("if_in")).when(~accepted, F.col("if_out")).otherwise(0)
     possible = F.when(accepted, F.col("if_in")).when(~accepted, F.col("if_out")).otherwise(F.col("if_in") + F.col("if_out"))
-    pairs = timeline.join(verdicts, "turn", "left").groupBy(*GROUP, "course_instance_id", "moment").agg(
+    # Rows held from the start have no turn; in the join they would all meet in one task.
+    known = timeline.where("turn is not null").join(verdicts, "turn", "left").unionByName(
+        timeline.where("turn is null").withColumn("accepted", F.lit(None).cast("boolean")))
+    pairs = known.groupBy(*GROUP, "course_instance_id", "moment").agg(
         F.sum(F.col("rows") + sure).alias("least"), F.sum(F.col("rows") + possible).alias("most"),
         F.max(F.when(F.col("asks"), F.struct("turn", "stays"))).alias("ask"))
     # A pair has few rows, at most one for each activity; it is held while any of them is there.
