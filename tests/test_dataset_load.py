@@ -115,3 +115,25 @@ def test_mandatory_column_is_recorded_beside_its_table(spark):
     with pytest.raises(Exception, match="manager_employee_id is mandatory"):
         maintenance.write_tables(newest, new_output_dir(spark, "test"), {
             "department": newest.department.withColumn("manager_employee_id", F.lit(None).cast("bigint"))})
+
+
+def _written(spark, folder, name):
+    files = spark.read.schema("allocation_id long").option("recursiveFileLookup", "true").parquet(folder)
+    return files.where(F.col("_metadata.file_path").contains(f"/{name}.parquet/")).count()
+
+
+def test_a_load_writes_each_row_once(spark):
+    out = new_output_dir(spark, "test")
+    load.load_delivery(spark, fixture_tables(spark), out)
+    assert _written(spark, out, "allocation") == 21
+
+
+def test_a_second_load_writes_each_row_once(spark):
+    t, out = fixture_tables(spark), new_output_dir(spark, "test")
+    late = F.col("version_no") > 1
+    load.load_delivery(spark, t.replace(employee_salary_history=t.employee_salary_history.where(~late)), f"{out}/1")
+    nothing = {name: t.get(name).limit(0) for name in LOAD_ORDER}
+    load.load_delivery(spark, t.replace(**nothing | {"employee_salary_history": t.employee_salary_history.where(late)}),
+                       f"{out}/2", f"{out}/1")
+    assert 0 < Tables(spark, f"{out}/1").allocation.count() < Tables(spark, f"{out}/2").allocation.count() == 21
+    assert _written(spark, f"{out}/2", "allocation") == 21
