@@ -4,7 +4,9 @@ The tables hold nulls, empty texts, repeated rows and columns whose names clash
 with those that the operators add.
 """
 
+import contextlib
 import hashlib
+import io
 import json
 import os
 import random
@@ -16,11 +18,11 @@ import xxhash
 from tokenizers import Tokenizer
 
 from workledger.llm import (
-    chat_format, contamination, language_id, license_scan, mixing, quality, simhash_dedup, token_counts, url_rules,
+    chat_format, components, contamination, language_id, license_scan, mixing, quality, simhash_dedup, token_counts, url_rules,
     vector_dedup)
 from workledger.llm.components import connected_components
 from workledger.llm.meeting import local_roots
-from workledger.llm.storage import hashed_sample
+from workledger.llm.storage import hashed_sample, stored
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, fp long, overlap string, quality string, rows int"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -275,6 +277,25 @@ def test_related_licenses_are_told_apart(spark):
     assert sorted(found) == sorted(expected.items())
 
 
+def test_votes_measure_each_text_once(docs):
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        quality.vote_counts(docs).explain()
+    assert plan.getvalue().count("ArrowEvalPython") == 1
+
+
+def test_passes_over_few_links_write_few_files(spark, monkeypatch):
+    parts = []
+    monkeypatch.setattr(components, "stored", lambda df, job: parts.append(df.rdd.getNumPartitions()) or stored(df, job))
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        connected_components(spark.createDataFrame([(i, i + 1) for i in range(100)], "a long, b long"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert parts[0] > cores and max(parts[1:]) <= cores
+
+
 def test_quality_separates_junk(spark, docs, no_docs):
     # Junk of several kinds, made up for the test.
     junk = [" ".join([WORDS[i % 19]] * 80) for i in range(15)] + [prose(i).upper().replace(" ", "!! ") for i in range(15)]

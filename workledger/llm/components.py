@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from workledger.llm.storage import stored
 
+#: Links that one file holds before more files than cores are worth it.
+FILE_LINKS = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links``; the root is the smallest node it reaches.
@@ -15,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     larger neighbours of every node to the smallest one it knows, then the
     smaller ones (alternating large and small stars), so the number of links
     never grows and the number of passes stays logarithmic. Links to oneself,
-    repeated and empty links are fine; a null end drops the link.
+    repeated and empty links are fine; a null end drops the link. The few links that
+    most graphs leave go to few files, however many partitions shuffles have.
     """
     stars = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
@@ -30,7 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
         smaller = larger.join(lowest, "node").where("root <> low").select(
             F.col("root").alias("node"), F.col("low").alias("root"))
-        stars = stored(smaller.unionByName(lowest.withColumnRenamed("low", "root")).distinct(), "links")
+        files = max(links.sparkSession.sparkContext.defaultParallelism, state[0] // FILE_LINKS)
+        stars = stored(smaller.unionByName(lowest.withColumnRenamed("low", "root")).distinct().coalesce(files), "links")
         before, state = state, _signature(stars)
         if state == before:
             return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())

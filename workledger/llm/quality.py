@@ -183,6 +183,14 @@ def _vote_pattern(texts: pa.Array) -> pa.Array:
                      for t in (x.as_py() for x in texts.cast(pa.large_binary()))], pa.string())
 
 
+def vote_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """How many texts have each pattern of ``votes``; null stands for texts without words.
+
+    Texts without words are counted too: a filter on the patterns would make Spark measure every text twice.
+    """
+    return docs.select(_vote_pattern(text).alias("votes")).groupBy("votes").count()
+
+
 def fit_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", train_docs: int = 3000) -> Scorer | None:
     """The scorer for ``docs``, or None if no text has a word.
 
@@ -190,7 +198,7 @@ def fit_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tra
     scorer is trained on at most ``train_docs`` of those with a word, chosen by a hash of
     id and text; only their features reach Spark's driver, not their texts.
     """
-    seen = docs.select(_vote_pattern(text).alias("votes")).where("votes is not null").groupBy("votes").count().collect()
+    seen = [r for r in vote_counts(docs, text).collect() if r.votes is not None]
     if not seen:
         return None
     patterns, counts = zip(*((r[0], r[1]) for r in sorted(seen)))
