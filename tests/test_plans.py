@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.fixture import ROWS, fixture_tables
+from workledger.model import TABLES
 from workledger.operators import constraints, moves, references, rules
-from workledger.plans import assignment, intake, reports, totals, views
+from workledger.plans import assignment, intake, load, reports, totals, views
 from workledger.sources.tables import Tables
 
 
@@ -113,3 +114,18 @@ def test_rows_that_no_move_touches_skip_the_join_with_verdicts(spark):
     counted = moves._counted(timeline, spark.createDataFrame([], "turn long, accepted boolean"))
     assert "Union" in _plan(counted)
     assert [(r.turn, r.surely, r.perhaps) for r in counted.collect()] == [(1, 2, 2)]
+
+
+def test_rows_joined_by_part_of_a_key_are_not_shuffled_again_to_compare_it(spark, university):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = university.raw("allocation")
+        missing = rows.select("course_instance_id").distinct().withColumn("reason", F.lit("unknown"))
+        judged = rows.join(missing, "course_instance_id", "left")
+        nothing = spark.createDataFrame([], rows.schema).where("false")
+        plan = _plan(load._with_sharing(TABLES["allocation"], judged, rows, nothing))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Window" in plan and "hashpartitioning(course_instance_id" in plan
+    assert "hashpartitioning(employee_id" not in plan

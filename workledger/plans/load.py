@@ -26,6 +26,7 @@ between phases.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,6 +43,15 @@ from workledger.sources.tables import Tables, read_typed, scan_typed, tighten
 REASON = "reason"
 
 
+def _any_null(columns: Iterable[str]) -> F.Column:
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` written once as a table, which takes less room than a checkpoint."""
+    return write_table(df, new_output_dir(df.sparkSession, "judged"))
+
+
 def _row_checks(spec: Table) -> F.Column:
     """The first reason a row breaks a column-level rule, else NULL."""
     failures = [(F.col(c.name).isNull(), f"{c.name} is NULL") for c in spec.columns if not c.nullable]
@@ -51,15 +61,25 @@ def _row_checks(spec: Table) -> F.Column:
     return F.coalesce(*[F.when(failed, text) for failed, text in failures])
 
 
-def _sharing(spec: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The primary keys of ``rows`` and ``stored`` that have the value of some key in common with another row."""
-    primary, both = list(spec.primary_key), rows.select(*spec.column_names).unionByName(stored)
-    sharing = both.groupBy(*primary).count().where("count > 1").select(*primary)
-    for key in spec.unique:
-        same = F.count("*").over(Window.partitionBy(*key))
-        sharing = sharing.unionByName(both.select(*{*primary, *key}).dropna(subset=list(key)).withColumn("_n", same).where(
-            "_n > 1").select(*primary))
-    return sized(sharing.dropna().distinct())
+def _with_sharing(spec: Table, judged: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``judged`` with ``_shares``: whether a row has no primary key, or the value of some key in common with another row.
+
+    The keys of the ``stored`` rows that share one are added, marked as ``_held``. Rows that are already dealt out by a
+    part of a unique key, as after a join with missing parents, are not shuffled again to compare that key.
+    """
+    primary = list(spec.primary_key)
+    repeated = sized(rows.select(*primary).unionByName(stored.select(*primary)).dropna().groupBy(*primary).count().where(
+        "count > 1").select(*primary))
+    keys = stored.select(*dict.fromkeys([*primary, *(c for key in spec.unique for c in key)]), F.lit(True).alias("_held"))
+    every = judged.withColumn("_held", F.lit(False)).unionByName(keys, allowMissingColumns=True)
+    shares = F.col("_repeated").isNotNull() | _any_null(primary)
+    for i, key in enumerate(spec.unique):
+        # A key with a NULL never clashes; such rows are spread by their primary key.
+        apart = F.when(_any_null(key), F.xxhash64(*primary))
+        every = every.withColumn(f"_same{i}", F.count("*").over(Window.partitionBy(*key, apart)))
+        shares |= ~_any_null(key) & (F.col(f"_same{i}") > 1)
+    return every.join(repeated.withColumn("_repeated", F.lit(True)), primary, "left").select(
+        *judged.columns, "_held", shares.alias("_shares")).where("_shares or not _held")
 
 
 def validate(spec: Table, rows: DataFrame, parents: dict[str, DataFrame], stored: DataFrame,
@@ -70,8 +90,8 @@ def validate(spec: Table, rows: DataFrame, parents: dict[str, DataFrame], stored
     References to tables outside ``parents`` are not judged. The column ``deferred``
     is judged and returned as NULL, with its values in ``_given``.
 
-    Only keys are shuffled to find rows without a parent and rows that share a key.
-    Such rows are few in most deliveries, and only they are compared whole.
+    Missing parents are found by their keys alone. Rows that share a key are few in
+    most deliveries, and only they are compared whole.
     """
     given = {c: c for c in spec.column_names}
     if deferred:
@@ -97,16 +117,14 @@ def validate(spec: Table, rows: DataFrame, parents: dict[str, DataFrame], stored
         return judged.where(F.col(REASON).isNull()).drop(REASON), judged.where(F.col(REASON).isNotNull())
 
     primary = list(spec.primary_key)
-    sharing = _sharing(spec, rows, stored)
-    shares = F.coalesce("_shares", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in primary]))
-    judged = checkpointed(judged.join(sharing.withColumn("_shares", F.lit(True)), primary, "left").select(
-        *columns, REASON, shares.alias("_shares")))
+    judged = _kept(_with_sharing(spec, judged.select(*columns, REASON), rows, stored))
+    rivals = sized(stored.join(sized(judged.where("_held").select(*primary)), primary, "left_semi"))
+    judged = judged.where("not _held").drop("_held")
     alone = judged.where("not _shares").drop("_shares")
-    rivals = sized(stored.join(sharing, primary, "left_semi"))
     known = reduce(lambda a, b: a & b, [F.col(f"r.{given[c]}").eqNullSafe(F.col(f"s.{c}")) for c in spec.column_names])
     contested = sized(judged.where("_shares").drop("_shares").distinct().alias("r").join(rivals.alias("s"), known, "left_anti"))
     sound = contested.where(F.col(REASON).isNull()).drop(REASON)
-    taken = checkpointed(without_clashes(rivals, sound, [primary, *map(list, spec.unique)]))
+    taken = sized(without_clashes(rivals, sound, [primary, *map(list, spec.unique)]))
     clashes = sound.exceptAll(taken).withColumn(REASON, F.lit("a key is already loaded"))
     broken = F.col(REASON).isNotNull()
     return (alone.where(~broken).drop(REASON).unionByName(taken),
@@ -175,7 +193,7 @@ def load_delivery(spark: SparkSession, delivery: Tables, out: str, before: str |
             limit = reports.effective_limit(t)
             judged = rules.judge_instance_limit(stored(name), added, reports.instance_periods(t), limit)
             over = rules.first_rejection(judged, limit).select("allocation_id", REASON)
-            added = checkpointed(added.join(over, "allocation_id", "left").select(*spec.column_names, REASON))
+            added = _kept(added.join(over, "allocation_id", "left").select(*spec.column_names, REASON))
             rejected = rejected.unionByName(added.where(F.col(REASON).isNotNull()))
             added = added.where(F.col(REASON).isNull()).drop(REASON)
         store(name, added, rejected)
